@@ -24,7 +24,8 @@ def heading_values(auths: DataFrame) -> DataFrame:
     subs = heading.filter(F.col("h").isNotNull()).select(
         "auth_id", F.posexplode("h.subfields").alias("p", "s"))
     return (subs.groupBy("auth_id", F.col("s.code").alias("code"))
-            .agg(F.min_by(F.col("s.value"), F.col("p")).alias("value")))
+            .agg(F.min_by(F.col("s.value"), F.col("p")).alias("value"))
+            .withColumn("found", F.lit(True)))
 
 
 def linked_subfields(records: DataFrame) -> DataFrame:
@@ -38,9 +39,16 @@ def linked_subfields(records: DataFrame) -> DataFrame:
 
 def resolve_links(records: DataFrame, auths: DataFrame) -> DataFrame:
     """Each linked subfield with its resolved value (null if the authority, its heading or
-    the code is missing)."""
+    the code is missing) and ``found`` (false when it cannot be resolved)."""
     hv = heading_values(auths).withColumnRenamed("auth_id", "xref")
-    return linked_subfields(records).join(hv, ["xref", "code"], "left")
+    return (linked_subfields(records).join(hv, ["xref", "code"], "left")
+            .withColumn("found", F.coalesce(F.col("found"), F.lit(False))))
+
+
+def unresolved_counts(records: DataFrame, auths: DataFrame) -> DataFrame:
+    """Per record with links: the number of linked subfields that cannot be resolved."""
+    return resolve_links(records, auths).groupBy(*KEY).agg(
+        F.count_if(~F.col("found")).cast("int").alias("n_unresolved"))
 
 
 def link_values_by_record(resolved: DataFrame) -> DataFrame:
@@ -49,7 +57,7 @@ def link_values_by_record(resolved: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct(
             F.concat_ws(":", F.col("field_pos").cast("string"), F.col("sub_pos").cast("string")),
             F.col("value")))).alias("link_values"),
-        F.count_if(F.col("value").isNull()).cast("int").alias("n_unresolved"))
+        F.count_if(~F.col("found")).cast("int").alias("n_unresolved"))
 
 
 def fill_links(records: DataFrame, auths: DataFrame) -> DataFrame:

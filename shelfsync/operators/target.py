@@ -26,12 +26,14 @@ def target_by_source(target: DataFrame) -> DataFrame:
     datafields, controlfields and updated_utc.
     """
     keyed = key_target_records(target)
+    # Lowest target id wins; a copy without a readable 001 still counts as present.
+    order = F.struct(F.col("target_id").isNull().alias("n"), F.col("target_id").alias("t"))
     return keyed.groupBy("record_type", F.col("source_id").alias("id")).agg(
-        F.min_by(F.struct("target_id", "datafields", "controlfields", "updated_utc"), F.col("target_id")).alias("t"),
+        F.min_by(F.struct("target_id", "datafields", "controlfields", "updated_utc", "is_deleted"), order).alias("t"),
         F.count("*").alias("n_copies")).select(
         *KEY, F.col("t.target_id").alias("target_id"), "n_copies",
         F.col("t.datafields").alias("t_datafields"), F.col("t.controlfields").alias("t_controlfields"),
-        F.col("t.updated_utc").alias("t_updated"))
+        F.col("t.updated_utc").alias("t_updated"), F.col("t.is_deleted").alias("t_deleted"))
 
 
 def normalize_target_links(datafields, config: SiteConfig = DEFAULT):
@@ -85,10 +87,12 @@ def classify_presence(records: DataFrame, tombstones: DataFrame, target_one: Dat
     dead = tombstones.select(*KEY, F.col("deleted_time").alias("updated"), F.lit(False).alias("draft"),
                              F.lit(True).alias("is_tombstone"))
     t = target_one.select(*KEY, "target_id", first_value("980", "a", F.col("t_datafields")).alias("t980"))
+    t = t.withColumn("present", F.lit(True))
     j = live.unionByName(dead).join(t, KEY, "left")
-    action = (F.when(~F.col("is_tombstone") & F.col("target_id").isNull() & ~F.col("draft"), "NEW")
-              .when(~F.col("is_tombstone") & F.col("target_id").isNotNull(), "COMPARE")
-              .when(F.col("is_tombstone") & F.col("target_id").isNotNull() & (F.col("t980") != "DELETED"), "DELETE"))
+    present = F.coalesce(F.col("present"), F.lit(False))
+    action = (F.when(~F.col("is_tombstone") & ~present & ~F.col("draft"), "NEW")
+              .when(~F.col("is_tombstone") & present, "COMPARE")
+              .when(F.col("is_tombstone") & present & (F.col("t980") != "DELETED"), "DELETE"))
     return j.withColumn("action", action).filter(F.col("action").isNotNull()).select(
         *KEY, "action", "target_id", "is_tombstone", "updated")
 
@@ -107,16 +111,17 @@ def find_orphans(target: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def snapshot_coverage(pages: DataFrame, target: DataFrame, orphans: DataFrame) -> DataFrame:
-    """Per collection: pages, declared total, records seen, orphans and completeness."""
-    per_page = target.groupBy("record_type", "page_id").agg(F.count("*").alias("seen"), F.max("total").alias("total"))
-    page_ids = pages.select(F.col("collection").alias("record_type"), "page_id")
-    p = page_ids.join(per_page, ["record_type", "page_id"], "left")
-    cov = p.groupBy("record_type").agg(F.count("*").alias("pages"), F.max("total").alias("declared"),
-                                      F.coalesce(F.sum("seen"), F.lit(0)).alias("seen"))
+    """Per collection: pages, declared total (greatest on any page), records seen, orphans
+    and completeness (seen >= declared). Page figures come from the pages themselves, so a
+    page without records still counts."""
+    from shelfsync.sources.marcxml import page_summary
+    cov = page_summary(pages).groupBy("record_type").agg(
+        F.count("*").alias("pages"), F.max("total").alias("declared"), F.sum("n_records").alias("seen"))
     orph = orphans.groupBy("record_type").agg(F.count("*").alias("orphans"))
     return (cov.join(orph, "record_type", "left")
-            .select(F.col("record_type").alias("collection"), "pages", "declared", F.col("seen").cast("bigint").alias("seen"),
-                    F.coalesce(F.col("orphans"), F.lit(0)).alias("orphans"),
+            .select(F.col("record_type").alias("collection"), F.col("pages").cast("bigint").alias("pages"),
+                    F.col("declared").cast("bigint").alias("declared"), F.col("seen").cast("bigint").alias("seen"),
+                    F.coalesce(F.col("orphans"), F.lit(0)).cast("bigint").alias("orphans"),
                     F.coalesce(F.col("seen") >= F.col("declared"), F.lit(False)).alias("complete")))
 
 

@@ -50,6 +50,14 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     return out.withColumn("target_id", F.expr("try_cast(" + _cf001() + " as bigint)"))
 
 
+def page_summary(pages: DataFrame) -> DataFrame:
+    """Per saved page: page_id, record_type (collection), declared total, records on the page."""
+    parsed = pages.select("page_id", F.col("collection").alias("record_type"),
+                          F.from_xml("xml", S.MARCXML_PAGE_DDL, XML_OPTIONS).alias("r"))
+    return parsed.select("page_id", "record_type", F.col("r.total").alias("total"),
+                         F.coalesce(F.size(F.col("r.collection.record")), F.lit(0)).alias("n_records"))
+
+
 def _cf001() -> str:
     return "get(filter(controlfields, c -> c.tag = '001'), 0).value"
 

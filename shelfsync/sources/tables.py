@@ -15,11 +15,16 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        from shelfsync.session import apply_job_conf
+        apply_job_conf(spark)
         self.spark = spark
         self.folder = folder
 
+    def path(self, name: str) -> str:
+        return os.path.join(self.folder, f"{name}.parquet")
+
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(os.path.join(self.folder, f"{name}.parquet"))
+        return self.spark.read.parquet(self.path(name))
 
     def bibs(self) -> DataFrame:
         """Stored bibs with a ``record_type`` column."""
