@@ -45,6 +45,12 @@ def url_host(url: Column) -> Column:
     return F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)", 1)
 
 
+def link_host(url: Column) -> Column:
+    """Host part of a link as the file checks read it: everything between '//' and the next
+    '/' (port and query included), '' if there is no '//'."""
+    return F.regexp_extract(url, r"//([^/]*)", 1)
+
+
 def url_path(url: Column) -> Column:
     """Path of a URL without parameters, query or fragment."""
     return F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*([^;?#]*)", 1)

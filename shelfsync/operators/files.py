@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfsync.config import DEFAULT, SiteConfig
 from shelfsync.functions.marc import datafield, subfield, values, values_multi
 from shelfsync.functions.names import (clean_filename, last_segment, name_base, name_ext, rebuild_file_url,
-                                       symbol_file_name, url_host, url_path)
+                                       link_host, symbol_file_name, url_path)
 
 FILE_COLS = ["file_id", "uri", "size", "timestamp", "filename", "languages"]
 
@@ -157,7 +157,7 @@ def link_attachments(bibs: DataFrame, offsets: DataFrame | None = None, config:
     u = F.get(F.filter("f.subfields", lambda s: s["code"] == "u"), 0)["value"]
     three = F.get(F.filter("f.subfields", lambda s: s["code"] == "3"), 0)["value"]
     f = f.select("id", "field_pos", F.coalesce(u, F.lit("")).alias("u"), three.alias("three"))
-    f = f.filter(url_host(F.col("u")).isin(list(config.file_hosts)))
+    f = f.filter(link_host(F.col("u")).isin(list(config.file_hosts)))
     w = Window.partitionBy("id").orderBy("field_pos")
     f = f.withColumn("k", (F.row_number().over(w) - 1).cast("int"))
     if offsets is not None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfsync.config import DEFAULT
 from shelfsync.functions.marc import controlfield_value
-from shelfsync.functions.names import last_segment, percent_decode, url_host
+from shelfsync.functions.names import last_segment, link_host, percent_decode
 from shelfsync.functions.times import wall_time_to_utc
 from shelfsync.operators import outbox as O
 from shelfsync.operators import target as TG
@@ -107,7 +107,7 @@ def file_removal_patches(spark: SparkSession, folder: str) -> DataFrame:
     first3 = F.get(F.filter("f.subfields", lambda s: s["code"] == "3"), 0)["value"]
     u = f.select("record_type", "source_id", first3.alias("three"),
                  F.explode(F.transform(F.filter("f.subfields", lambda s: s["code"] == "u"), lambda s: s["value"])).alias("u"))
-    u = u.filter((url_host(F.col("u")) == DEFAULT.target_host) & ~F.coalesce(F.col("three") == "Thumbnail", F.lit(False)))
+    u = u.filter((link_host(F.col("u")) == DEFAULT.target_host) & ~F.coalesce(F.col("three") == "Thumbnail", F.lit(False)))
     req = u.select("record_type", "source_id", percent_decode(last_segment(F.col("u"))).alias("filename")).distinct()
     prefix = F.when(F.col("record_type") == "bib", F.lit(DEFAULT.bib_prefix)).otherwise(F.lit(DEFAULT.auth_prefix))
     return req.select("record_type", "source_id", "filename",

@@ -19,80 +19,88 @@ from shelfsync.plans.attachments import transformed_bibs
 from shelfsync.plans.public_copy import presence, target_snapshot
 from shelfsync.sources import records as REC
 from shelfsync.sources.marcxml import record_xml
+from shelfsync.session import materialize
 from shelfsync.sources.tables import Tables
 
 KEY = ["record_type", "id"]
 
 
-def compared(t: Tables, records: DataFrame | None = None) -> DataFrame:
-    """Every live record that has a published copy, compared with it (``diff.compare_pairs``)."""
+def pairs_of(t: Tables, records: DataFrame | None = None) -> DataFrame:
+    """Live records (all, or the given ones) that have a published copy, paired with it."""
     records = t.records() if records is None else records
     filled = A.fill_links(records.select(*REC.RECORD_COLUMNS), t.auths())
     target_one = TG.target_by_source(target_snapshot(t))
-    pairs = D.build_pairs(filled, target_one)
-    return D.compare_pairs(pairs, t.files(), t.blacklist())
+    # Every comparison reads the pairs; they are computed once.
+    return materialize(D.build_pairs(filled, target_one))
+
+
+def compared(t: Tables, records: DataFrame | None = None) -> DataFrame:
+    """Every live record that has a published copy, compared with it (``diff.compare_pairs``)."""
+    return materialize(D.compare_pairs(pairs_of(t, records), t.files(), t.blacklist()))
 
 
 def diff_source_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Tags whose catalogue fields are missing from the copy (Unicode NFD equality)."""
-    c = compared(Tables(spark, folder))
-    return c.select(*KEY, F.explode("source_tags").alias("tag"))
+    p = pairs_of(Tables(spark, folder))
+    return D.diff_source_fields(D.source_field_rows(p), D.target_field_rows(p))
 
 
 def diff_target_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Copy-only fields: their tag is taken when the catalogue has a field of the same tag and
-    indicators ('take'), else the field is blanked for deletion ('blank', with its indicators)."""
-    c = compared(Tables(spark, folder))
-    take = c.select(*KEY, F.explode("target_tags").alias("tag")).select(
-        *KEY, "tag", F.lit("take").alias("kind"), F.lit(None).cast("string").alias("ind1"),
-        F.lit(None).cast("string").alias("ind2"), F.lit(None).cast("int").alias("n_subfields"))
-    blank = c.select(*KEY, F.explode("blanked").alias("f")).select(
-        *KEY, F.col("f.tag").alias("tag"), F.lit("blank").alias("kind"), F.col("f.ind1").alias("ind1"),
-        F.col("f.ind2").alias("ind2"), F.size("f.subfields").alias("n_subfields"))
-    return take.unionByName(blank)
+    indicators ('take'), else the field is blanked for deletion ('blank')."""
+    p = pairs_of(Tables(spark, folder))
+    extra = D.target_extra_fields(D.source_field_rows(p), D.target_field_rows(p))
+    return D.diff_target_fields(extra).select(*KEY, "pos", "tag", "ind1", "ind2", "kind",
+                                             F.size("field.subfields").alias("n_subfields"))
 
 
 def diff_duplicate_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Bib tags repeated in the copy a different number of times than in the catalogue."""
     t = Tables(spark, folder)
-    c = compared(t, t.bibs())
-    return c.select("id", F.explode("dup_tags").alias("tag"))
+    return D.diff_duplicate_fields(pairs_of(t, t.bibs())).select("id", "tag")
 
 
 def diff_external_links(spark: SparkSession, folder: str) -> DataFrame:
     """Bibs whose external 856 links are not all present in the copy."""
     t = Tables(spark, folder)
-    c = compared(t, t.bibs())
-    return c.filter("links_differ").select("id", F.lit("856").alias("tag"))
+    return D.diff_external_links(pairs_of(t, t.bibs())).select("id", F.lit("856").alias("tag"))
+
+
+def _with_target_id(p: DataFrame, keys: DataFrame) -> DataFrame:
+    return p.select(*KEY, "target_id").join(keys, KEY, "left_semi").select("id", "target_id")
 
 
 def missing_linked_files(spark: SparkSession, folder: str) -> DataFrame:
     """Bibs to replace whole because a file-host link has no matching file in the copy."""
     t = Tables(spark, folder)
-    c = compared(t, t.bibs())
-    return c.filter("linked_missing").select("id", "target_id")
+    p = pairs_of(t, t.bibs())
+    return _with_target_id(p, D.missing_linked_files(p, D.target_file_names(p)))
 
 
 def missing_uri_files(spark: SparkSession, folder: str) -> DataFrame:
     """Bibs to replace because a file reached by 561 URI is not among the copy's file names."""
     t = Tables(spark, folder)
-    c = compared(t, t.bibs())
-    return c.filter("uri_missing").select("id", "target_id")
+    p = pairs_of(t, t.bibs())
+    return _with_target_id(p, D.missing_uri_files(D.uri_file_hits(p, t.files()), D.target_file_names(p)))
 
 
 def symbol_file_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """Bibs to replace because a symbol file's size differs in the copy or the file is missing."""
+    """Bib symbols and languages whose stored file's size differs in the copy, or whose file
+    the copy lacks: id, target_id, symbol, lang, file_id."""
     t = Tables(spark, folder)
-    c = compared(t, t.bibs())
-    return c.filter("symbol_drift").select("id", "target_id")
+    p = pairs_of(t, t.bibs())
+    hits = D.symbol_file_hits(p, t.files(), t.blacklist()).filter("drift")
+    return hits.join(p.select(*KEY, "target_id"), KEY).select("id", "target_id", "symbol", "lang", "file_id")
 
 
 def file_count_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Bibs whose number of files held by the copy differs from the files the catalogue implies
     (a report; it triggers no action)."""
     t = Tables(spark, folder)
-    c = compared(t, t.bibs())
-    return c.filter(F.col("copy_files") != F.col("source_files")).select("id", "target_id", "copy_files", "source_files")
+    p = pairs_of(t, t.bibs())
+    counts = D.file_count_drift(p, D.uri_file_hits(p, t.files()), D.symbol_file_hits(p, t.files(), t.blacklist()))
+    return counts.filter(F.col("copy_files") != F.col("source_files")).select("id", "target_id", "copy_files",
+                                                                             "source_files")
 
 
 def patch_fields(c: DataFrame) -> DataFrame:
@@ -126,23 +134,27 @@ def actions(t: Tables, records: DataFrame | None = None, tombstones: bool = True
         pres = pres.filter(~F.col("is_tombstone"))
     live_compare = pres.filter(F.col("action") == "COMPARE").select(*KEY)
     recs = t.records().join(live_compare, KEY, "left_semi")
-    dec = D.decide(compared(t, recs)).filter(F.col("decision").isNotNull()).select(*KEY, "decision", "take_tags")
+    dec = D.decide(compared(t, recs)).filter(F.col("decision").isNotNull())
+    patch = F.when(F.col("decision") == "patch", D.build_patch())
+    controls = F.when(F.col("decision") == "patch", F.array(F.struct(
+        F.lit("001").alias("tag"), controlfield_value("001", F.col("t_controlfields")).alias("value"))))
+    dec = dec.select(*KEY, "decision", "take_tags", patch.alias("patch"), controls.alias("patch_controls"))
     base = pres.join(dec, KEY, "left")
     action = (F.when(F.col("action") == "NEW", "create").when(F.col("action") == "DELETE", "delete")
               .otherwise(F.col("decision")))
     out = base.withColumn("action", action).filter(F.col("action").isNotNull())
-    return out.select(
+    return materialize(out.select(
         *KEY, "target_id", "action",
         F.when(F.col("action") == "create", "NEW").when(F.col("action") == "delete", "DELETE")
         .otherwise("UPDATE").alias("export_type"),
         F.when(F.col("action") == "patch", "correct").otherwise("insertorreplace").alias("mode"),
         "is_tombstone", "updated",
-        F.coalesce("take_tags", F.array().cast("array<string>")).alias("take_tags"))
+        F.coalesce("take_tags", F.array().cast("array<string>")).alias("take_tags"), "patch", "patch_controls"))
 
 
 def reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """One action per catalogue record or tombstone that is out of step with the copy."""
-    return actions(Tables(spark, folder))
+    return actions(Tables(spark, folder)).drop("patch", "patch_controls")
 
 
 def backfill_ranges(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,10 +189,11 @@ def payload_xml(t: Tables, acts: DataFrame) -> DataFrame:
         *KEY, record_xml(F.array(F.struct(F.lit("001").alias("tag"), F.col("target_id").cast("string").alias("value"))),
                          F.array(datafield("035", F.array(subfield("a", F.concat(prefix, F.col("id").cast("string"))))),
                                  datafield("980", F.array(subfield("a", "DELETED")))), write_id=True).alias("xml"))
-    live_patch = t.records().join(key_acts.filter(F.col("action") == "patch"), KEY, "left_semi")
-    patches = patch_fields(compared(t, live_patch)).select(
-        *KEY, record_xml(F.col("patch_controls"), F.col("patch"), write_id=True).alias("xml"))
-    return whole.unionByName(dels).unionByName(patches)
+    out = whole.unionByName(dels)
+    if "patch" in acts.columns:
+        out = out.unionByName(acts.filter(F.col("action") == "patch").select(
+            *KEY, record_xml(F.col("patch_controls"), F.col("patch"), write_id=True).alias("xml")))
+    return out
 
 
 def sync_selection(t: Tables) -> DataFrame:

@@ -56,5 +56,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a result that several later steps read exactly once.
+
+    With a shared checkpoint folder (``spark.checkpoint.dir``) the result is checkpointed
+    there: its lineage is cut, so a lost executor never recomputes the steps behind it, and
+    later plans start from a plain scan. Without one (a single machine) it is persisted in
+    memory and on disk, which gives later plans the same short start.
+    """
+    spark = df.sparkSession
+    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return cut_lineage(df)
+    from pyspark import StorageLevel
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def run_folder(base: str, *parts: str) -> str:
     return os.path.join(base, *parts)
