@@ -88,17 +88,23 @@ def with_positions(arr: Column) -> Column:
     return F.transform(arr, lambda el, i: F.struct(i.alias("pos"), el.alias("el")))
 
 
+def field_links(field: Column) -> Column:
+    """Authority ids a field links, in order, each once: a field written out carries one $0 per
+    authority, however many of its subfields take their value from it."""
+    return F.array_distinct(F.transform(F.filter(field["subfields"], lambda s: s["xref"].isNotNull()),
+                                        lambda s: s["xref"]))
+
+
 def field_text(field: Column, link_prefix: str | None = None) -> Column:
     """Unambiguous text key of a field: tag, indicators and ordered (code, value) pairs.
 
-    Linked subfields contribute their authority id as a trailing ``$0`` (prefixed with
+    Each authority the field links contributes a trailing ``$0`` (prefixed with
     ``link_prefix`` if given). Used to compare fields between the catalogue and its copy.
     """
     pairs = F.transform(field["subfields"], lambda s: F.array(s["code"], s["value"]))
-    xrefs = F.filter(field["subfields"], lambda s: s["xref"].isNotNull())
     link = F.transform(
-        xrefs,
-        lambda s: F.array(F.lit("0"), F.concat(F.lit(link_prefix or ""), s["xref"].cast("string"))),
+        field_links(field),
+        lambda x: F.array(F.lit("0"), F.concat(F.lit(link_prefix or ""), x.cast("string"))),
     )
     return F.to_json(F.struct(field["tag"].alias("t"), field["ind1"].alias("i1"),
                               field["ind2"].alias("i2"), F.concat(pairs, link).alias("s")))

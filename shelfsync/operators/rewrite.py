@@ -57,10 +57,12 @@ def classification(record_type: Column, datafields: Column, config: SiteConfig =
     tags = [t for t, _ in config.heading_types]
     heading = F.get(fields(tags, datafields), 0)
     htag = heading["tag"]
-    thesaurus = F.exists(values("035", "a", datafields), lambda v: v.startswith(config.thesaurus_prefix))
+    thesaurus = F.exists(values("035", "a", datafields),
+                         lambda v: F.coalesce(v.startswith(config.thesaurus_prefix), F.lit(False)))
     geo150 = (heading["ind1"] == "9") | ~thesaurus
     htype = F.when((htag == "150") & geo150, F.lit("GEOGRAPHIC")).otherwise(F.element_at(heading_types_map(config), htag))
-    member = (htag == "110") & F.exists(heading["subfields"], lambda s: (s["code"] == "9") & (s["value"] == "ms"))
+    member = (htag == "110") & F.exists(heading["subfields"], lambda s: F.coalesce(
+        (s["code"] == "9") & (s["value"] == "ms"), F.lit(False)))
     auth = F.concat(F.array(F.lit("AUTHORITY")),
                     F.when(heading.isNotNull(), F.array(htype)).otherwise(F.array().cast("array<string>")),
                     F.when(member, F.array(F.lit("MEMBER"))).otherwise(F.array().cast("array<string>")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,19 +50,23 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder so a lost executor does not recompute it."""
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    A lost executor then never recomputes the steps behind it, and later plans start from a
+    plain scan (with column pruning and filter pushdown) instead of the whole lineage.
+    """
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
-    return df.checkpoint(eager=True)
+    path = os.path.join(checkpoint_dir(spark), "tables", uuid.uuid4().hex)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a result that several later steps read exactly once.
 
-    With a shared checkpoint folder (``spark.checkpoint.dir``) the result is checkpointed
-    there: its lineage is cut, so a lost executor never recomputes the steps behind it, and
-    later plans start from a plain scan. Without one (a single machine) it is persisted in
+    With a shared checkpoint folder (``spark.checkpoint.dir``) the result is written there as
+    a table and read back: its lineage is cut, so a lost executor never recomputes the steps
+    behind it, and later plans start from a plain scan. Without one (a single machine) it is persisted in
     memory and on disk, which gives later plans the same short start.
     """
     spark = df.sparkSession

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfsync import schema as S
 from shelfsync.config import DEFAULT, SiteConfig
-from shelfsync.functions.marc import controlfield_value, values
+from shelfsync.functions.marc import controlfield_value, field_links, values
 from shelfsync.functions.times import wall_time_to_utc
 
 XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "nullValue": "\u0000"}
@@ -115,7 +115,8 @@ def record_xml(controlfields: Column, datafields: Column, link_prefix: str = DEF
                write_id: bool = False) -> Column:
     """One ``<record>`` element: fields ordered by tag (stable), links written as a last ``$0``.
 
-    A linked subfield whose value could not be resolved is left out; its ``$0`` still goes out.
+    A linked subfield whose value could not be resolved is left out; the field's ``$0`` (one
+    per authority it links, usually one) still goes out.
     Control field 001 is written only with ``write_id``.
     """
     controls = F.filter(controlfields, lambda c: F.lit(write_id) | (c["tag"] != "001"))
@@ -129,9 +130,9 @@ def record_xml(controlfields: Column, datafields: Column, link_prefix: str = DEF
 
     def field_xml(f):
         subs = F.transform(F.filter(f["subfields"], lambda s: s["value"].isNotNull()), sub_xml)
-        links = F.transform(F.filter(f["subfields"], lambda s: s["xref"].isNotNull()),
-                            lambda s: F.concat(F.lit('<subfield code="0">'), xml_escape(F.lit(link_prefix)),
-                                               s["xref"].cast("string"), F.lit("</subfield>")))
+        links = F.transform(field_links(f),
+                            lambda x: F.concat(F.lit('<subfield code="0">'), xml_escape(F.lit(link_prefix)),
+                                               x.cast("string"), F.lit("</subfield>")))
         return F.concat(F.lit('<datafield tag="'), xml_escape(f["tag"]), F.lit('" ind1="'),
                         xml_escape(F.coalesce(f["ind1"], F.lit(" "))), F.lit('" ind2="'),
                         xml_escape(F.coalesce(f["ind2"], F.lit(" "))), F.lit('">'),
