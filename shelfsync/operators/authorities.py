@@ -10,21 +10,25 @@ adaptive execution: the heading side is small per key, and skewed link partition
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEY = ["record_type", "id"]
 
 
 def heading_values(auths: DataFrame) -> DataFrame:
-    """(auth_id, code, value): per authority, the first value of each code in its heading
-    (the first field whose tag starts with '1'). Authorities without a heading give no rows."""
-    heading = auths.select(F.col("id").alias("auth_id"),
-                           F.get(F.filter("datafields", lambda f: f["tag"].startswith("1")), 0).alias("h"))
-    subs = heading.filter(F.col("h").isNotNull()).select(
-        "auth_id", F.posexplode("h.subfields").alias("p", "s"))
-    return (subs.groupBy("auth_id", F.col("s.code").alias("code"))
-            .agg(F.min_by(F.col("s.value"), F.col("p")).alias("value"))
+    """(auth_id, code, value, found): per authority, the first value of each code in its heading
+    (the first field whose tag starts with '1'). Authorities without a heading give no rows.
+
+    Computed inside each authority row, so building the lookup needs no shuffle.
+    """
+    subs = F.get(F.filter("datafields", lambda f: f["tag"].startswith("1")), 0)["subfields"]
+    heading = auths.select(F.col("id").alias("auth_id"), subs.alias("subs")).filter(F.col("subs").isNotNull())
+    codes = F.filter(F.array_distinct(F.transform("subs", lambda s: s["code"])), lambda c: c.isNotNull())
+    firsts = F.transform(codes, lambda c: F.struct(
+        c.alias("code"), F.get(F.filter("subs", lambda s: s["code"] == c), 0)["value"].alias("value")))
+    return (heading.select("auth_id", F.explode(firsts).alias("p"))
+            .select("auth_id", F.col("p.code").alias("code"), F.col("p.value").alias("value"))
             .withColumn("found", F.lit(True)))
 
 
@@ -51,12 +55,16 @@ def unresolved_counts(records: DataFrame, auths: DataFrame) -> DataFrame:
         F.count_if(~F.col("found")).cast("int").alias("n_unresolved"))
 
 
+def _slot(field_pos: Column, sub_pos: Column) -> Column:
+    """One integer per (field position, subfield position) of a record."""
+    return field_pos.cast("bigint") * F.lit(1 << 24) + sub_pos.cast("bigint")
+
+
 def link_values_by_record(resolved: DataFrame) -> DataFrame:
-    """Per record: map 'field_pos:sub_pos' -> value, and the number of unresolved links."""
+    """Per record: map slot -> value (see ``_slot``), and the number of unresolved links."""
     return resolved.groupBy(*KEY).agg(
-        F.map_from_entries(F.collect_list(F.struct(
-            F.concat_ws(":", F.col("field_pos").cast("string"), F.col("sub_pos").cast("string")),
-            F.col("value")))).alias("link_values"),
+        F.map_from_entries(F.collect_list(F.struct(_slot(F.col("field_pos"), F.col("sub_pos")),
+                                                   F.col("value")))).alias("link_values"),
         F.count_if(~F.col("found")).cast("int").alias("n_unresolved"))
 
 
@@ -72,7 +80,7 @@ def fill_links(records: DataFrame, auths: DataFrame) -> DataFrame:
         return f.withField("subfields", F.transform(
             f["subfields"],
             lambda s, sp: F.when(s["xref"].isNotNull(), s.withField(
-                "value", F.element_at(F.col("link_values"), F.concat_ws(":", fp.cast("string"), sp.cast("string")))))
+                "value", F.element_at(F.col("link_values"), _slot(fp, sp))))
             .otherwise(s)))
 
     filled = F.when(F.col("link_values").isNull(), F.col("datafields")).otherwise(

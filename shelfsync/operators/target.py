@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsync.config import DEFAULT, SiteConfig
@@ -23,17 +23,18 @@ def target_by_source(target: DataFrame) -> DataFrame:
     """One public-copy record per catalogue key: the copy with the lowest target id.
 
     Returns record_type, id (the catalogue id), target_id, n_copies, and the copy's
-    datafields, controlfields and updated_utc.
+    datafields, controlfields and updated_utc. A row_number filter over the key lets Spark
+    keep only the best copy per key on each partition before the shuffle.
     """
     keyed = key_target_records(target)
-    # Lowest target id wins; a copy without a readable 001 still counts as present.
-    order = F.struct(F.col("target_id").isNull().alias("n"), F.col("target_id").alias("t"))
-    return keyed.groupBy("record_type", F.col("source_id").alias("id")).agg(
-        F.min_by(F.struct("target_id", "datafields", "controlfields", "updated_utc", "is_deleted"), order).alias("t"),
-        F.count("*").alias("n_copies")).select(
-        *KEY, F.col("t.target_id").alias("target_id"), "n_copies",
-        F.col("t.datafields").alias("t_datafields"), F.col("t.controlfields").alias("t_controlfields"),
-        F.col("t.updated_utc").alias("t_updated"), F.col("t.is_deleted").alias("t_deleted"))
+    w = Window.partitionBy("record_type", "source_id").orderBy(F.col("target_id").asc_nulls_last())
+    ranked = keyed.withColumn("_rn", F.row_number().over(w))
+    copies = keyed.groupBy("record_type", "source_id").agg(F.count("*").alias("n_copies"))
+    best = ranked.filter(F.col("_rn") == 1).join(copies, ["record_type", "source_id"])
+    return best.select(
+        "record_type", F.col("source_id").alias("id"), "target_id", "n_copies",
+        F.col("datafields").alias("t_datafields"), F.col("controlfields").alias("t_controlfields"),
+        F.col("updated_utc").alias("t_updated"), F.col("is_deleted").alias("t_deleted"))
 
 
 def normalize_target_links(datafields, config: SiteConfig = DEFAULT):

@@ -14,6 +14,7 @@ from shelfsync.operators import selection as SEL
 from shelfsync.plans import params as P
 from shelfsync.sources import records as REC
 from shelfsync.sources.marcxml import record_xml
+from shelfsync.session import materialize
 from shelfsync.sources.tables import Tables
 
 
@@ -71,7 +72,8 @@ def link_attachments(spark: SparkSession, folder: str) -> DataFrame:
 def transformed_bibs(t: Tables, bibs: DataFrame | None = None) -> DataFrame:
     """Link-filled, rewritten and cleaned bibs ready for export (``n_unresolved`` kept)."""
     bibs = t.bibs().select(*REC.RECORD_COLUMNS) if bibs is None else bibs
-    filled = A.fill_links(bibs, t.auths())
+    # The rewrite and every attachment lookup read the link-filled bibs; fill them once.
+    filled = materialize(A.fill_links(bibs, t.auths()))
     out = FL.transform_bibs(filled, t.files(), t.blacklist())
     return R.clean_values(out)
 

@@ -12,6 +12,7 @@ from shelfsync.functions.times import wall_time_to_utc
 from shelfsync.operators import outbox as O
 from shelfsync.operators import target as TG
 from shelfsync.sources import marcxml as MX
+from shelfsync.session import materialize
 from shelfsync.sources.tables import Tables
 
 
@@ -20,6 +21,14 @@ def target_snapshot(t: Tables) -> DataFrame:
     return MX.target_records(t.target_pages())
 
 
+def target_copies(t: Tables) -> DataFrame:
+    """One public-copy record per catalogue key (``target.target_by_source``), parsed and
+    picked once per job however many of its steps read it."""
+    if "target_copies" not in t.memo:
+        t.memo["target_copies"] = materialize(TG.target_by_source(target_snapshot(t)))
+    return t.memo["target_copies"]
+
+
 def read_marcxml(spark: SparkSession, folder: str) -> DataFrame:
     """Saved MARCXML pages as nested records, links kept as text."""
     return MX.read_marcxml(Tables(spark, folder).target_pages())
@@ -58,7 +67,7 @@ def target_update_times(spark: SparkSession, folder: str) -> DataFrame:
 
 def presence(t: Tables) -> DataFrame:
     """Presence classification of live records and sync tombstones against the snapshot."""
-    target_one = TG.target_by_source(target_snapshot(t))
+    target_one = target_copies(t)
     tomb = TG.sync_tombstones(t.history(), t.records())
     return TG.classify_presence(t.records(), tomb, target_one)
 

@@ -16,7 +16,7 @@ from shelfsync.operators import selection as SEL
 from shelfsync.operators import target as TG
 from shelfsync.plans import params as P
 from shelfsync.plans.attachments import transformed_bibs
-from shelfsync.plans.public_copy import presence, target_snapshot
+from shelfsync.plans.public_copy import presence, target_copies, target_snapshot
 from shelfsync.sources import records as REC
 from shelfsync.sources.marcxml import record_xml
 from shelfsync.session import materialize
@@ -29,7 +29,7 @@ def pairs_of(t: Tables, records: DataFrame | None = None) -> DataFrame:
     """Live records (all, or the given ones) that have a published copy, paired with it."""
     records = t.records() if records is None else records
     filled = A.fill_links(records.select(*REC.RECORD_COLUMNS), t.auths())
-    target_one = TG.target_by_source(target_snapshot(t))
+    target_one = target_copies(t)
     # Every comparison reads the pairs; they are computed once.
     return materialize(D.build_pairs(filled, target_one))
 

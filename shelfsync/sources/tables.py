@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Tables smaller than this are read as they are, whatever their number of splits.
+SPREAD_MIN_BYTES = 1 << 20
+
+
 class Tables:
     """Reads the catalogue's tables from one folder, ``<folder>/<name>.parquet``.
 
@@ -19,12 +23,25 @@ class Tables:
         apply_job_conf(spark)
         self.spark = spark
         self.folder = folder
+        # Results a job computes once and several of its steps read (see plans.public_copy).
+        self.memo: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return os.path.join(self.folder, f"{name}.parquet")
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The table, spread over the session's cores when its files give fewer splits.
+
+        A large deployment reads many files and gets many splits; a small snapshot stored in
+        one file would otherwise put every record (and its nested-field work) in one task.
+        Only tables over ``SPREAD_MIN_BYTES`` are spread, so tiny tables take no shuffle.
+        """
+        df = self.spark.read.parquet(self.path(name))
+        cores = self.spark.sparkContext.defaultParallelism
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        if int(str(size)) >= SPREAD_MIN_BYTES and df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+        return df
 
     def bibs(self) -> DataFrame:
         """Stored bibs with a ``record_type`` column."""
