@@ -36,7 +36,7 @@ def pairs_of(t: Tables, records: DataFrame | None = None) -> DataFrame:
 
 def compared(t: Tables, records: DataFrame | None = None) -> DataFrame:
     """Every live record that has a published copy, compared with it (``diff.compare_pairs``)."""
-    return materialize(D.compare_pairs(pairs_of(t, records), t.files(), t.blacklist()))
+    return D.compare_pairs(pairs_of(t, records), t.files(), t.blacklist())
 
 
 def diff_source_fields(spark: SparkSession, folder: str) -> DataFrame:
