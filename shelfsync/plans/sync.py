@@ -29,9 +29,7 @@ def pairs_of(t: Tables, records: DataFrame | None = None) -> DataFrame:
     """Live records (all, or the given ones) that have a published copy, paired with it."""
     records = t.records() if records is None else records
     filled = A.fill_links(records.select(*REC.RECORD_COLUMNS), t.auths())
-    target_one = target_copies(t)
-    # Every comparison reads the pairs; they are computed once.
-    return materialize(D.build_pairs(filled, target_one))
+    return D.build_pairs(filled, target_copies(t))
 
 
 def compared(t: Tables, records: DataFrame | None = None) -> DataFrame:
@@ -39,49 +37,47 @@ def compared(t: Tables, records: DataFrame | None = None) -> DataFrame:
     return D.compare_pairs(pairs_of(t, records), t.files(), t.blacklist())
 
 
+def diffs_of(t: Tables, records: DataFrame | None = None) -> DataFrame:
+    """The per-pair field comparisons (``diff.field_diffs``) of live records with a copy."""
+    return D.field_diffs(pairs_of(t, records))
+
+
 def diff_source_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Tags whose catalogue fields are missing from the copy (Unicode NFD equality)."""
-    p = pairs_of(Tables(spark, folder))
-    return D.diff_source_fields(D.source_field_rows(p), D.target_field_rows(p))
+    return D.diff_source_fields(diffs_of(Tables(spark, folder)))
 
 
 def diff_target_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Copy-only fields: their tag is taken when the catalogue has a field of the same tag and
     indicators ('take'), else the field is blanked for deletion ('blank')."""
-    p = pairs_of(Tables(spark, folder))
-    extra = D.target_extra_fields(D.source_field_rows(p), D.target_field_rows(p))
-    return D.diff_target_fields(extra).select(*KEY, "pos", "tag", "ind1", "ind2", "kind",
-                                             F.size("field.subfields").alias("n_subfields"))
+    out = D.diff_target_fields(diffs_of(Tables(spark, folder)))
+    return out.select(*KEY, "pos", "tag", "ind1", "ind2", "kind", F.size("field.subfields").alias("n_subfields"))
 
 
 def diff_duplicate_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Bib tags repeated in the copy a different number of times than in the catalogue."""
     t = Tables(spark, folder)
-    return D.diff_duplicate_fields(pairs_of(t, t.bibs())).select("id", "tag")
+    return D.diff_duplicate_fields(diffs_of(t, t.bibs())).select("id", "tag")
 
 
 def diff_external_links(spark: SparkSession, folder: str) -> DataFrame:
     """Bibs whose external 856 links are not all present in the copy."""
     t = Tables(spark, folder)
-    return D.diff_external_links(pairs_of(t, t.bibs())).select("id", F.lit("856").alias("tag"))
-
-
-def _with_target_id(p: DataFrame, keys: DataFrame) -> DataFrame:
-    return p.select(*KEY, "target_id").join(keys, KEY, "left_semi").select("id", "target_id")
+    return D.diff_external_links(diffs_of(t, t.bibs())).select("id", F.lit("856").alias("tag"))
 
 
 def missing_linked_files(spark: SparkSession, folder: str) -> DataFrame:
     """Bibs to replace whole because a file-host link has no matching file in the copy."""
     t = Tables(spark, folder)
-    p = pairs_of(t, t.bibs())
-    return _with_target_id(p, D.missing_linked_files(p, D.target_file_names(p)))
+    return diffs_of(t, t.bibs()).filter("linked_missing").select("id", "target_id")
 
 
 def missing_uri_files(spark: SparkSession, folder: str) -> DataFrame:
     """Bibs to replace because a file reached by 561 URI is not among the copy's file names."""
     t = Tables(spark, folder)
-    p = pairs_of(t, t.bibs())
-    return _with_target_id(p, D.missing_uri_files(D.uri_file_hits(p, t.files()), D.target_file_names(p)))
+    d = diffs_of(t, t.bibs())
+    missing = D.missing_uri_files(D.uri_file_hits(d, t.files()))
+    return d.join(missing, KEY, "left_semi").select("id", "target_id")
 
 
 def symbol_file_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,8 +93,8 @@ def file_count_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Bibs whose number of files held by the copy differs from the files the catalogue implies
     (a report; it triggers no action)."""
     t = Tables(spark, folder)
-    p = pairs_of(t, t.bibs())
-    counts = D.file_count_drift(p, D.uri_file_hits(p, t.files()), D.symbol_file_hits(p, t.files(), t.blacklist()))
+    d = diffs_of(t, t.bibs())
+    counts = D.file_count_drift(d, D.uri_file_hits(d, t.files()), D.symbol_file_hits(d, t.files(), t.blacklist()))
     return counts.filter(F.col("copy_files") != F.col("source_files")).select("id", "target_id", "copy_files",
                                                                              "source_files")
 
