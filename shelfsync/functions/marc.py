@@ -83,10 +83,6 @@ def datafield(tag: str | Column, subfields: Column, ind1: str | Column = " ", in
                     subfields.alias("subfields"))
 
 
-def with_positions(arr: Column) -> Column:
-    """Pair each element with its 0-based position: array<struct<pos:int, el:...>>."""
-    return F.transform(arr, lambda el, i: F.struct(i.alias("pos"), el.alias("el")))
-
 
 def field_links(field: Column) -> Column:
     """Authority ids a field links, in order, each once: a field written out carries one $0 per

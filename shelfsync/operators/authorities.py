@@ -4,8 +4,9 @@ A linked subfield holds an authority id (``xref``) and no value; its value is th
 code's value in the authority's heading. Resolution runs on narrow link rows, never on
 whole records: links are exploded, joined to heading values on (xref, code), and the
 resolved values are folded back into each record in one join on the record key.
-Hot authorities (one corporate body is linked from a tenth of all bibs) are handled by
-adaptive execution: the heading side is small per key, and skewed link partitions are split.
+Hot authorities (one corporate body is linked from a tenth of all bibs) are spread by a
+salted join: the heading lookup holds one row per (authority, code) and is copied per salt,
+so the links of one authority are split over several tasks.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfsync.session import salted_lookup
+
 KEY = ["record_type", "id"]
 
 
@@ -45,7 +48,8 @@ def resolve_links(records: DataFrame, auths: DataFrame) -> DataFrame:
     """Each linked subfield with its resolved value (null if the authority, its heading or
     the code is missing) and ``found`` (false when it cannot be resolved)."""
     hv = heading_values(auths).withColumnRenamed("auth_id", "xref")
-    return (linked_subfields(records).join(hv, ["xref", "code"], "left")
+    links = linked_subfields(records)
+    return (salted_lookup(links, hv, ["xref", "code"], KEY + ["field_pos", "sub_pos"])
             .withColumn("found", F.coalesce(F.col("found"), F.lit(False))))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsync.config import DEFAULT, SiteConfig
+from shelfsync.session import salted_lookup
 from shelfsync.functions.marc import datafield, subfield
 
 
@@ -46,10 +47,10 @@ def records_with_changed_files(bibs: DataFrame, files: DataFrame, since, to=None
     """Bibs where any 191 subfield value is a changed symbol (``by_symbol``) or any 561
     subfield value is a changed file URI (``by_uri``); the two tests are independent."""
     ids = changed_file_identifiers(files, since, to, config)
-    by_sym = _tag_values(bibs, "191").join(
-        ids.filter(F.col("kind") == "symbol").select("value"), "value", "left_semi").select("id").distinct()
-    by_uri = _tag_values(bibs, "561").join(
-        ids.filter(F.col("kind") == "uri").select("value"), "value", "left_semi").select("id").distinct()
+    by_sym = salted_lookup(_tag_values(bibs, "191"), ids.filter(F.col("kind") == "symbol").select("value"),
+                           ["value"], ["id"], "left_semi").select("id").distinct()
+    by_uri = salted_lookup(_tag_values(bibs, "561"), ids.filter(F.col("kind") == "uri").select("value"),
+                           ["value"], ["id"], "left_semi").select("id").distinct()
     return (by_sym.withColumn("by_symbol", F.lit(True))
             .join(by_uri.withColumn("by_uri", F.lit(True)), "id", "full")
             .select("id", F.coalesce("by_symbol", F.lit(False)).alias("by_symbol"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfsync.config import DEFAULT, SiteConfig
 from shelfsync.functions.marc import datafield, subfield, values, values_multi
+from shelfsync.session import salted_lookup
 from shelfsync.functions.names import (clean_filename, last_segment, name_base, name_ext, rebuild_file_url,
                                        link_host, symbol_file_name, url_path)
 
@@ -62,7 +63,7 @@ def latest_files(files: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
 def embargoed_ids(bibs: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Ids of bibs with a 191$a on the blacklist (exact match) or an 091$a equal to RES."""
     syms = bibs.select("id", F.explode(values("191", "a")).alias("symbol"))
-    listed = syms.join(blacklist.select("symbol").distinct(), "symbol", "left_semi").select("id")
+    listed = salted_lookup(syms, blacklist.select("symbol").distinct(), ["symbol"], ["id"], "left_semi").select("id")
     res = bibs.filter(F.array_contains(values("091", "a"), "RES")).select("id")
     return listed.unionByName(res).distinct()
 
@@ -99,7 +100,7 @@ def symbol_attachments(bibs: DataFrame, files: DataFrame, blacklist: DataFrame,
     live = bibs.join(embargoed_ids(bibs, blacklist), "id", "left_anti")
     syms = bib_symbols(live, config)
     latest = latest_by_symbol_lang(files, config).filter(F.col("lang").isin(config.language_codes))
-    hits = syms.join(latest, "symbol")
+    hits = salted_lookup(syms, latest, ["symbol"], ["id", "sym_pos"], "inner")
     per_lang = hits.groupBy("id", "lang").agg(F.min_by(F.col("file"), F.col("sym_pos")).alias("file"))
     names = live.select("id", values_multi("191", ["a", "z"]).alias("all_symbols"))
     out = per_lang.join(names, "id")
@@ -134,7 +135,7 @@ def uri_attachments(bibs: DataFrame, files: DataFrame, config: SiteConfig = DEFA
     Columns: id, n (0-based among the bib's matching 561$u), file_id, url, langs, name.
     """
     uris = bibs.select("id", F.posexplode(values("561", "u")).alias("u_pos", "uri")).filter(F.col("uri").isNotNull())
-    hits = uris.join(latest_by_uri(files), "uri")
+    hits = salted_lookup(uris, latest_by_uri(files), ["uri"], ["id", "u_pos"], "inner")
     w = Window.partitionBy("id").orderBy("u_pos")
     labels = _labels(config)
     rows = hits.select(

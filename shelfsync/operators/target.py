@@ -9,7 +9,6 @@ from shelfsync.config import DEFAULT, SiteConfig
 from shelfsync.functions.marc import first_value
 from shelfsync.operators.changes import tombstones_unrestored
 from shelfsync.operators.selection import is_draft
-from shelfsync.sources.marcxml import target_records
 
 KEY = ["record_type", "id"]
 
@@ -124,7 +123,3 @@ def snapshot_coverage(pages: DataFrame, target: DataFrame, orphans: DataFrame) -
                     F.col("declared").cast("bigint").alias("declared"), F.col("seen").cast("bigint").alias("seen"),
                     F.coalesce(F.col("orphans"), F.lit(0)).cast("bigint").alias("orphans"),
                     F.coalesce(F.col("seen") >= F.col("declared"), F.lit(False)).alias("complete")))
-
-
-def parsed_target(pages: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
-    return target_records(pages, config)

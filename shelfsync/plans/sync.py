@@ -16,7 +16,7 @@ from shelfsync.operators import selection as SEL
 from shelfsync.operators import target as TG
 from shelfsync.plans import params as P
 from shelfsync.plans.attachments import transformed_bibs
-from shelfsync.plans.public_copy import presence, target_copies, target_snapshot
+from shelfsync.plans.public_copy import presence, target_copies
 from shelfsync.sources import records as REC
 from shelfsync.sources.marcxml import record_xml
 from shelfsync.session import materialize

@@ -6,6 +6,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job assumes: UTC session clock, adaptive execution with skew handling.
 JOB_CONF = {
@@ -76,5 +77,23 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def run_folder(base: str, *parts: str) -> str:
-    return os.path.join(base, *parts)
+
+# Copies of a lookup table made by ``salted_lookup``; a hot key is spread over this many tasks.
+SALT_CONF = "spark.shelfsync.lookupSalts"
+DEFAULT_SALTS = 8
+
+
+def salted_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: list[str],
+                  how: str = "left") -> DataFrame:
+    """Join ``rows`` to a ``lookup`` that holds few rows per key, spreading every key over
+    several tasks.
+
+    One key may carry a large share of ``rows`` (an authority linked from a tenth of all
+    records, a symbol on many documents). Each row gets a salt from a hash of ``spread_by``
+    (deterministic, so a retried task sees the same rows) and the lookup is copied once per
+    salt, so a hot key's rows are split across that many partitions instead of one.
+    """
+    salts = int(rows.sparkSession.conf.get(SALT_CONF, str(DEFAULT_SALTS)))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(copies, keys + ["_salt"], how).drop("_salt")

@@ -100,3 +100,26 @@ def test_orphan_report_written_as_csv(spark, data_root, tmp_path):
     assert written.count() == public_copy.orphan_report(spark, folder).count()
     cov = spark.read.option("header", True).csv(coverage_path)
     assert sorted(r.collection for r in cov.collect()) == ["auth", "bib"]
+
+
+def test_job_writers_run(spark, data_root, tmp_path):
+    from shelfsync.plans import attachments, monitoring, sync
+    folder = os.path.join(data_root, "sf0.001")
+    queued = sync.queue_capped_updates(spark, folder, str(tmp_path / "queue"), "v1")
+    before = spark.read.parquet(os.path.join(folder, "backlog_queue.parquet"))
+    assert spark.read.parquet(queued).count() >= before.select("source", "record_type", "record_id").distinct().count()
+    sel = sync.queue_capped_selection(spark, folder, str(tmp_path / "queue"), "v2")
+    assert spark.read.parquet(sel).count() >= before.select("source", "record_type", "record_id").distinct().count()
+    out = sync.write_submission_outbox(spark, folder, str(tmp_path / "outbox"), "run1")
+    assert spark.read.parquet(out).count() == sync.submission_outbox(spark, folder).count()
+    stored = public_copy.store_target_records(spark, folder, str(tmp_path / "target"))
+    assert spark.read.parquet(stored).count() == public_copy.ingest_target_pages(spark, folder).count()
+    note = monitoring.run_lag_alerts(spark, folder, str(tmp_path / "alerts"))
+    assert note.count() <= 1
+    xml_dir = str(tmp_path / "xml")
+    attachments.write_export_collection(spark, folder, xml_dir)
+    text = "".join(r.value for r in spark.read.text(xml_dir).collect())
+    assert text.count("<record>") == attachments.export_to_marcxml(spark, folder).count()
+    assert text.count("<collection") == text.count("</collection>") >= 1
+    seeded = catalogue.seed_log_marker(spark, folder, str(tmp_path / "log"), "2026-01-01 00:00:00")
+    assert seeded.count() in (0, 1)
