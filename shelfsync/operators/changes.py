@@ -20,10 +20,12 @@ def _ts(value) -> Column:
 
 
 def in_window(col: Column, since=None, to=None) -> Column:
+    """``since <= col <= to`` (either bound optional). Plain comparisons, so a filter on a
+    top-level or struct column reaches the Parquet scan; a null time is never in a window."""
     cond = col.isNotNull() if since is None else col >= _ts(since)
     if to is not None:
         cond = cond & (col <= _ts(to))
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def changed_file_identifiers(files: DataFrame, since, to=None, config: SiteConfig = DEFAULT) -> DataFrame:
