@@ -65,11 +65,21 @@ def target_update_times(spark: SparkSession, folder: str) -> DataFrame:
     return recs.select("target_id", raw.alias("raw"), wall_time_to_utc(raw, DEFAULT.target_time_zone).alias("updated_utc"))
 
 
-def presence(t: Tables) -> DataFrame:
-    """Presence classification of live records and sync tombstones against the snapshot."""
-    target_one = target_copies(t)
-    tomb = TG.sync_tombstones(t.history(), t.records())
-    return TG.classify_presence(t.records(), tomb, target_one)
+def presence(t: Tables, keys: DataFrame | None = None) -> DataFrame:
+    """Presence classification of live records and sync tombstones against the snapshot.
+
+    With ``keys`` (record_type, id) only those keys are classified: the records, deletions
+    and copies are narrowed to them before the presence join, so a run over a day's changes
+    does not shuffle the whole catalogue.
+    """
+    records, history, target_one = t.records(), t.history(), target_copies(t)
+    if keys is not None:
+        keys = keys.select("record_type", "id").distinct()
+        records = records.join(keys, ["record_type", "id"], "left_semi")
+        history = history.join(keys, ["record_type", "id"], "left_semi")
+        target_one = target_one.join(keys, ["record_type", "id"], "left_semi")
+    tomb = TG.sync_tombstones(history, records)
+    return TG.classify_presence(records, tomb, target_one)
 
 
 def classify_presence(spark: SparkSession, folder: str) -> DataFrame:

@@ -123,9 +123,7 @@ def actions(t: Tables, records: DataFrame | None = None, tombstones: bool = True
     correct). Columns: record_type, id, target_id, action, export_type, mode, is_tombstone,
     updated, take_tags.
     """
-    pres = presence(t)
-    if records is not None:
-        pres = pres.join(records.select(*KEY), KEY, "left_semi")
+    pres = presence(t, None if records is None else records.select(*KEY))
     if not tombstones:
         pres = pres.filter(~F.col("is_tombstone"))
     live_compare = pres.filter(F.col("action") == "COMPARE").select(*KEY)
