@@ -74,7 +74,8 @@ def presence(t: Tables, keys: DataFrame | None = None) -> DataFrame:
     """
     records, history, target_one = t.records(), t.history(), target_copies(t)
     if keys is not None:
-        keys = keys.select("record_type", "id").distinct()
+        # Read three times below; computed once.
+        keys = materialize(keys.select("record_type", "id").distinct())
         records = records.join(keys, ["record_type", "id"], "left_semi")
         history = history.join(keys, ["record_type", "id"], "left_semi")
         target_one = target_one.join(keys, ["record_type", "id"], "left_semi")
