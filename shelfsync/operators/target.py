@@ -36,6 +36,23 @@ def target_by_source(target: DataFrame) -> DataFrame:
         F.col("updated_utc").alias("t_updated"), F.col("is_deleted").alias("t_deleted"))
 
 
+def duplicate_copies(target: DataFrame) -> DataFrame:
+    """Published copies of a catalogue record beyond the one reconciliation acts on (the lowest
+    target id): record_type, source_id, target_id, kept_target_id, n_copies.
+
+    A row-number over the key marks the kept copy; the per-key count and minimum are
+    partial aggregations, so a record with very many copies is never gathered in one task
+    before the shuffle.
+    """
+    keyed = key_target_records(target).select("record_type", "source_id", "target_id")
+    per_key = keyed.groupBy("record_type", "source_id").agg(
+        F.count("*").alias("n_copies"), F.min("target_id").alias("kept_target_id"))
+    w = Window.partitionBy("record_type", "source_id").orderBy(F.col("target_id").asc_nulls_last())
+    ranked = keyed.join(per_key.filter(F.col("n_copies") > 1), ["record_type", "source_id"])
+    return (ranked.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") > 1)
+            .select("record_type", "source_id", "target_id", "kept_target_id", "n_copies"))
+
+
 def normalize_target_links(datafields, config: SiteConfig = DEFAULT):
     """Strip the authority prefix from each field's first $0 (in place, every $0 of the
     field set to the stripped value of the first). A non-empty $0 without the prefix is

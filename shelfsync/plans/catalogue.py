@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsync.config import DEFAULT
@@ -62,18 +62,21 @@ def seed_log_marker(spark: SparkSession, folder: str, log_path: str, now) -> Dat
     return seed
 
 
-def linked_to_hot_authority(auth_id: int = 3):
-    """Predicate: some 710 links the authority ``auth_id``."""
+def links_a_corporate_body() -> Column:
+    """Predicate: some 710 (added corporate name) takes its value from an authority."""
     return F.exists(F.col("datafields"), lambda f: (f["tag"] == "710") & F.exists(
-        f["subfields"], lambda s: s["xref"] == F.lit(auth_id)))
+        f["subfields"], lambda s: s["xref"].isNotNull()))
 
 
 def select_where(spark: SparkSession, folder: str) -> DataFrame:
-    """Records matching an ad-hoc predicate: bibs that link the corporate body 3 from a 710
-    and were edited by a named (non-bulk) user."""
+    """Records matching an ad-hoc predicate over tags, subfield values and audit columns:
+    bibs linking a corporate body from a 710, with a title, last edited by a named editor
+    (not a bulk edit) in the second half of 2025."""
     recs = Tables(spark, folder).records()
-    pred = (linked_to_hot_authority(3) & F.col("user").isNotNull() & (F.col("user") != "")
-            & ~F.col("user").startswith(DEFAULT.bulk_edit_prefix))
+    pred = ((F.col("record_type") == "bib") & links_a_corporate_body()
+            & (first_value("245", "a") != "")
+            & F.col("user").isNotNull() & (F.col("user") != "") & ~F.col("user").startswith(DEFAULT.bulk_edit_prefix)
+            & (F.col("updated") >= F.lit("2025-07-01 00:00:00").cast("timestamp")))
     return SEL.select_where(recs, pred).select("record_type", "id", "updated", "user")
 
 

@@ -94,6 +94,12 @@ def reconcile_missing_only(spark: SparkSession, folder: str) -> DataFrame:
     return TG.reconcile_missing_only(p).select("record_type", "id", "action", "target_id", "mode")
 
 
+def duplicate_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Published copies beyond the first for one catalogue record: reconciliation acts on the
+    lowest-numbered copy and reports these."""
+    return TG.duplicate_copies(target_snapshot(Tables(spark, folder)))
+
+
 def orphans(t: Tables) -> DataFrame:
     return TG.find_orphans(target_snapshot(t), t.records())
 
