@@ -56,7 +56,8 @@ def compare(bibs, auths, pages):
     pairs = D.build_pairs(A.fill_links(bibs, auths), target_one)
     empty_files = spark.createDataFrame([], S.FILE)
     empty_list = spark.createDataFrame([], "symbol string")
-    return {r.id: r for r in D.decide(D.compare_pairs(pairs, empty_files, empty_list)).collect()}
+    decided = D.decide(D.compare_pairs(pairs, empty_files, empty_list)).withColumn("patch", D.build_patch())
+    return {r.id: r for r in decided.collect()}
 
 
 def test_marcxml_round_trip(catalogue):
@@ -113,3 +114,6 @@ def test_edited_and_extra_fields_are_patched(catalogue):
     assert out[2].decision == "patch" and out[2].take_tags == []
     assert [(f.tag, [(s.code, s.value) for s in f.subfields]) for f in out[2].blanked] == [("590", [("a", "")])]
     assert out[1].decision is None
+    # A patch resends every source field of a taken tag, then the blanked fields.
+    assert [(f.tag, [(s.code, s.value) for s in f.subfields]) for f in out[3].patch] == [("245", [("a", "plain")])]
+    assert [(f.tag, [(s.code, s.value) for s in f.subfields]) for f in out[2].patch] == [("590", [("a", "")])]
