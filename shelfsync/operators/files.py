@@ -38,14 +38,23 @@ def symbol_identifiers(files: DataFrame, config: SiteConfig = DEFAULT) -> DataFr
         "file", F.col("ident.value").alias("symbol"))
 
 
-def latest_by_uri(files: DataFrame) -> DataFrame:
-    """Newest file per URI: uri, file (struct)."""
+def latest_by_uri(files: DataFrame, uris: DataFrame | None = None) -> DataFrame:
+    """Newest file per URI: uri, file (struct). With ``uris`` (column ``uri``) only files
+    with one of those URIs are looked at, so an export of a few records does not aggregate
+    the whole file store."""
+    if uris is not None:
+        files = files.join(uris.select("uri").distinct(), "uri", "left_semi")
     return files.groupBy("uri").agg(_newest(_file_struct(files)).alias("file"))
 
 
-def latest_by_symbol_lang(files: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
-    """Newest file per (symbol, language): symbol, lang, file (struct)."""
-    s = symbol_identifiers(files, config).select("symbol", "file", F.explode("file.languages").alias("lang"))
+def latest_by_symbol_lang(files: DataFrame, config: SiteConfig = DEFAULT,
+                          symbols: DataFrame | None = None) -> DataFrame:
+    """Newest file per (symbol, language): symbol, lang, file (struct). With ``symbols``
+    (column ``symbol``) only those symbols are looked up."""
+    s = symbol_identifiers(files, config)
+    if symbols is not None:
+        s = salted_lookup(s, symbols.select("symbol").distinct(), ["symbol"], ["file.file_id"], "left_semi")
+    s = s.select("symbol", "file", F.explode("file.languages").alias("lang"))
     return s.groupBy("symbol", "lang").agg(_newest(F.col("file")).alias("file"))
 
 
@@ -99,7 +108,7 @@ def symbol_attachments(bibs: DataFrame, files: DataFrame, blacklist: DataFrame,
     """
     live = bibs.join(embargoed_ids(bibs, blacklist), "id", "left_anti")
     syms = bib_symbols(live, config)
-    latest = latest_by_symbol_lang(files, config).filter(F.col("lang").isin(config.language_codes))
+    latest = latest_by_symbol_lang(files, config, syms).filter(F.col("lang").isin(config.language_codes))
     hits = salted_lookup(syms, latest, ["symbol"], ["id", "sym_pos"], "inner")
     per_lang = hits.groupBy("id", "lang").agg(F.min_by(F.col("file"), F.col("sym_pos")).alias("file"))
     names = live.select("id", values_multi("191", ["a", "z"]).alias("all_symbols"))
@@ -135,7 +144,7 @@ def uri_attachments(bibs: DataFrame, files: DataFrame, config: SiteConfig = DEFA
     Columns: id, n (0-based among the bib's matching 561$u), file_id, url, langs, name.
     """
     uris = bibs.select("id", F.posexplode(values("561", "u")).alias("u_pos", "uri")).filter(F.col("uri").isNotNull())
-    hits = salted_lookup(uris, latest_by_uri(files), ["uri"], ["id", "u_pos"], "inner")
+    hits = salted_lookup(uris, latest_by_uri(files, uris), ["uri"], ["id", "u_pos"], "inner")
     w = Window.partitionBy("id").orderBy("u_pos")
     labels = _labels(config)
     rows = hits.select(
