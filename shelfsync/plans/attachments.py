@@ -161,3 +161,13 @@ def export_submissions(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("string").alias("token"))
     return ob.select(*q.columns).unionByName(q)
 
+
+
+def queue_deferred(spark: SparkSession, folder: str, queue_folder: str, version: str) -> str:
+    """Write the next backlog queue version with the export's deferred records (links that
+    cannot be resolved yet) added for the export job; returns its path."""
+    t = Tables(spark, folder)
+    deferred = export_submissions(spark, folder).filter(F.col("route") == "queue").select(
+        "record_type", F.col("record_id").alias("id"))
+    added = O.backlog_add(t.queue(), O.queue_entries(deferred, P.EXPORT_JOB, P.RUN_START))
+    return O.write_queue_version(added, queue_folder, version)

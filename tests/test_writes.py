@@ -121,5 +121,8 @@ def test_job_writers_run(spark, data_root, tmp_path):
     text = "".join(r.value for r in spark.read.text(xml_dir).collect())
     assert text.count("<record>") == attachments.export_to_marcxml(spark, folder).count()
     assert text.count("<collection") == text.count("</collection>") >= 1
+    deferred_queue = attachments.queue_deferred(spark, folder, str(tmp_path / "queue"), "v3")
+    n_deferred = attachments.export_submissions(spark, folder).filter("route = 'queue'").count()
+    assert spark.read.parquet(deferred_queue).filter("source = 'export_job'").count() >= n_deferred
     seeded = catalogue.seed_log_marker(spark, folder, str(tmp_path / "log"), "2026-01-01 00:00:00")
     assert seeded.count() in (0, 1)
