@@ -203,7 +203,25 @@ def attachment_manifest(bibs: DataFrame, files: DataFrame, blacklist: DataFrame,
         "tiff", F.lit(None).cast("string").alias("file_id"), F.col("field_pos").cast("int").alias("source_pos"))
     rank = F.create_map(F.lit("symbol"), F.lit(0), F.lit("uri"), F.lit(1), F.lit("link"), F.lit(2))
     allrows = sym.unionByName(uri).unionByName(link)
-    return allrows.withColumn("seq", F.element_at(rank, F.col("origin")) * F.lit(1 << 20) + F.col("o"))
+    allrows = allrows.withColumn("seq", F.element_at(rank, F.col("origin")) * F.lit(1 << 20) + F.col("o"))
+    return unique_names(allrows)
+
+
+def unique_names(manifest: DataFrame) -> DataFrame:
+    """Keep attachment names unique within a record across all origins.
+
+    Symbol, URI and link attachments are named by their own rules, so a URI file can carry
+    the very name a symbol file got; in the public copy one would replace the other. A name
+    already used by an earlier attachment of the record (in FFT order) becomes
+    ``base_<k>.ext``, k being its 0-based place among the record's attachments; every other
+    name stays as it is.
+    """
+    w = Window.partitionBy("id").orderBy("seq")
+    earlier = F.collect_list("name").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    place = (F.row_number().over(w) - 1).cast("string")
+    renamed = F.concat(name_base(F.col("name")), F.lit("_"), place, F.lit("."), name_ext(F.col("name")))
+    return manifest.withColumn("name", F.when(F.array_contains(earlier, F.col("name")), renamed)
+                               .otherwise(F.col("name")))
 
 
 def fft_field(row: Column) -> Column:

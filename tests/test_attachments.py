@@ -67,3 +67,13 @@ def test_batches_hold_every_record_once_and_stay_bounded(spark):
     seen = [int(x) for b in batches for x in re.findall(r"<record>(\d+)</record>", b.payload)]
     assert sorted(seen) == sorted(r[1] for r in rows)
     assert all(b.payload.startswith("<collection") and b.payload.endswith("</collection>") for b in batches)
+
+
+def test_names_unique_across_origins(spark):
+    # Made-up manifest rows: a URI file and a link carry names the symbol file already has.
+    rows = [(1, 0, "symbol", "A_1-EN.pdf"), (1, 1 << 20, "uri", "A_1-EN.pdf"), (1, 2 << 20, "link", "x.pdf"),
+            (1, (2 << 20) + 1, "link", "A_1-EN.pdf"), (2, 1 << 20, "uri", "A_1-EN.pdf")]
+    manifest = spark.createDataFrame(rows, "id bigint, seq bigint, origin string, name string")
+    got = sorted((r.id, r.seq, r.name) for r in FL.unique_names(manifest).collect())
+    assert got == [(1, 0, "A_1-EN.pdf"), (1, 1 << 20, "A_1-EN_1.pdf"), (1, 2 << 20, "x.pdf"),
+                   (1, (2 << 20) + 1, "A_1-EN_3.pdf"), (2, 1 << 20, "A_1-EN.pdf")]
