@@ -150,7 +150,9 @@ def export_submissions(spark: SparkSession, folder: str) -> DataFrame:
     out = exported_records(t)
     ready = out.filter(F.col("n_unresolved") == 0)
     deferred = out.filter(F.col("n_unresolved") > 0)
-    acts = ready.select("record_type", "id", F.when(F.col("is_tombstone"), "DELETE").otherwise("UPDATE").alias("export_type"),
+    # Export submissions carry no export type (sync submissions do); delivery checks let
+    # typeless submissions through.
+    acts = ready.select("record_type", "id", F.lit(None).cast("string").alias("export_type"),
                         F.lit("insertorreplace").alias("mode"),
                         record_xml(F.col("controlfields"), F.col("datafields")).alias("xml"))
     ob = O.submission_outbox(acts, P.RUN_START).drop("xml").withColumn("route", F.lit("outbox"))
