@@ -38,3 +38,14 @@ def test_documents_round_trip(spark, data_root, tmp_path):
             b = back[r.id]
             assert (b.updated, b.user, b.controlfields) == (r.updated, r.user, r.controlfields)
             assert b.datafields == by_tag(r.datafields)
+
+
+def test_document_with_extended_json_date(spark):
+    # A made-up document as a document store exports it, with its update time as {"$date": ...}.
+    doc = ('{"_id": 7, "updated": {"$date": "2025-03-01T12:00:00.5Z"}, "user": "u", '
+           '"245": [{"indicators": [" ", "0"], "subfields": [{"code": "a", "value": "T"}]}], '
+           '"700": [{"indicators": ["1", " "], "subfields": [{"code": "a", "xref": 3}]}]}')
+    row = REC.documents_to_records(spark.createDataFrame([(doc,)], "value string"), "bib").first()
+    assert (row.id, row.user, str(row.updated)) == (7, "u", "2025-03-01 12:00:00.500000")
+    assert [(f.tag, f.ind1, f.ind2, [(x.code, x.value, x.xref) for x in f.subfields]) for f in row.datafields] == [
+        ("245", " ", "0", [("a", "T", None)]), ("700", "1", " ", [("a", None, 3)])]
