@@ -42,46 +42,69 @@ def judge_quality(docs: DataFrame, common_words: Mapping[str, list[str]] = COMMO
     common words or passing documents. Columns named like the added ones are replaced.
     """
     names = [c for c in docs.columns if c not in _ADDED]
-    measured = _measured(docs.select(*names), sorted({w for words in common_words.values() for w in words}), min_words)
+    common = sorted({word for words in common_words.values() for word in words})
+    measured = docs.select(*names, _measures(common, min_words).alias("_own"))
     references = _references(measured.where(F.col("lang").isin(*common_words)))
 
-    def distance(shares: str, enough: Column) -> Column:
+    def distance(shares: Column, name: str, enough: Column) -> Column:
         chosen = F.lit(None).cast("double")
         for lang, reference in references.items():
-            chosen = F.when(F.col("lang") == lang, _distance(F.col(shares), reference[shares])).otherwise(chosen)
+            chosen = F.when(F.col("lang") == lang, _distance(shares, reference[name])).otherwise(chosen)
         return F.when(enough, chosen)
 
-    judged = (measured.withColumn("class_distance", distance("_classes", F.col("word_chars") >= min_chars))
-              .withColumn("word_distance", distance("_common", F.col("n_words") >= min_compared_words)))
-    close = ((F.coalesce("class_distance", F.lit(0.0)) <= max_class_distance)
-             & (F.coalesce("word_distance", F.lit(0.0)) <= max_word_distance))
-    return judged.withColumn("kept", ~F.col("base_failed") & close).select(*names, *_ADDED)
+    def compared(own: Column) -> Column:
+        return F.struct(
+            *(own[name].alias(name) for name in [*_COUNTS, "base_failed"]),
+            distance(own["classes"], "classes", own["word_chars"] >= min_chars).alias("class_distance"),
+            distance(own["common"], "common", own["n_words"] >= min_compared_words).alias("word_distance"))
 
+    def judged(row: Column) -> Column:
+        close = ((F.coalesce(row["class_distance"], F.lit(0.0)) <= max_class_distance)
+                 & (F.coalesce(row["word_distance"], F.lit(0.0)) <= max_word_distance))
+        return F.struct(*(row[name].alias(name) for name in _ADDED[:-1]), (~row["base_failed"] & close).alias("kept"))
 
-def _measured(docs: DataFrame, common: list[str], min_words: int) -> DataFrame:
+    # One expression holds the whole verdict, so that a filter on it costs one evaluation.
+    return (measured.withColumn("_verdict", let(let(F.col("_own"), compared), judged))
+            .select(*names, *(F.col("_verdict")[name].alias(name) for name in _ADDED)))
+
+
+def _measures(common: list[str], min_words: int) -> Column:
+    """The counts of the column ``text``, its shares of character classes and of common words."""
     text = F.coalesce("text", F.lit(""))
     trimmed = F.trim(text, F.lit(WHITE_SPACE))
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, _SPACES, -1))
     lines = F.filter(F.split(text, "\n", -1), lambda line: F.trim(line, F.lit(WHITE_SPACE)) != "")
-    rows = docs.withColumn("_words", words).withColumns({
-        "n_words": F.size("_words").cast("long"),
-        "n_dup_lines": let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))).cast("long"),
-        "n_repeat_words": _repeated(F.col("_words")).cast("long"),
-        "_left0": F.array_join("_words", ""),
-        "_found": F.concat(F.lit(" "), F.array_join(F.filter("_words", lambda w: w.isin(*common)), "  "), F.lit(" ")),
-    })
-    for at, characters in enumerate(_CLASSES):
-        rows = rows.withColumn(f"_left{at + 1}", F.regexp_replace(f"_left{at}", characters, ""))
-    left = [F.char_length(f"_left{at}") for at in range(len(_CLASSES) + 1)]
-    counts = [F.octet_length("_found") - F.octet_length(F.replace("_found", F.lit(f" {w} "), F.lit(""))) for w in common]
-    counts = [count / len(f" {w} ".encode()) for count, w in zip(counts, common)]
-    rows = rows.withColumns({
-        "word_chars": left[0].cast("long"), "n_symbols": (left[3] - left[4]).cast("long"),
-        "_classes": F.array(*(F.try_divide(a - b, left[0]) for a, b in zip(left, left[1:])),
-                            F.try_divide(left[-1], left[0])),
-        "_common": F.array(*(F.try_divide(count, "n_words") for count in counts))})
-    return rows.withColumn("base_failed", (F.col("n_words") < min_words)
-                           | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
+
+    def counts(found: Column) -> Column:
+        return F.array(*((F.octet_length(found) - F.octet_length(F.replace(found, F.lit(f" {word} "), F.lit(""))))
+                         / len(f" {word} ".encode()) for word in common))
+
+    def raw(own: Column) -> Column:
+        marked = F.filter(own, lambda word: word.isin(*common))
+        return F.struct(F.size(own).cast("long").alias("words"), _repeated(own).cast("long").alias("repeated"),
+                        let(F.array_join(own, ""), _left_lengths).alias("left"),
+                        let(F.concat(F.lit(" "), F.array_join(marked, "  "), F.lit(" ")), counts).alias("common"))
+
+    def named(own: Column) -> Column:
+        left = [own["left"][at] for at in range(len(_CLASSES) + 1)]
+        return F.struct(
+            own["words"].alias("n_words"), left[0].cast("long").alias("word_chars"),
+            (left[3] - left[4]).cast("long").alias("n_symbols"),
+            let(lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept))).cast("long").alias("n_dup_lines"),
+            own["repeated"].alias("n_repeat_words"),
+            ((own["words"] < min_words) | (100 * own["repeated"] > 50 * own["words"])).alias("base_failed"),
+            F.array(*(F.try_divide(a - b, left[0]) for a, b in zip(left, [*left[1:], F.lit(0)]))).alias("classes"),
+            F.transform(own["common"], lambda count: F.try_divide(count, own["words"])).alias("common"))
+    return let(let(words, raw), named)
+
+
+def _left_lengths(characters: Column) -> Column:
+    """How many characters are left at first, and after taking away each class in turn."""
+    def take(state: Column, kind: Column) -> Column:
+        return let(F.regexp_replace(state["left"], kind, F.lit("")), lambda left: F.struct(
+            left.alias("left"), F.concat(state["lengths"], F.array(F.char_length(left))).alias("lengths")))
+    first = F.struct(characters.alias("left"), F.array(F.char_length(characters)).alias("lengths"))
+    return F.aggregate(F.array(*map(F.lit, _CLASSES)), first, take, lambda state: state["lengths"])
 
 
 def _repeated(words: Column) -> Column:
@@ -106,16 +129,16 @@ def _repeated(words: Column) -> Column:
                lambda hashes: F.when(F.size(hashes) < 4, 0).otherwise(let(runs(hashes), counted)))
 
 
-def _references(passing: DataFrame) -> dict[str, dict[str, list[float]]]:
+def _references(measured: DataFrame) -> dict[str, dict[str, list[float]]]:
     """Mean shares by language; as many rows as there are languages with common words."""
-    passing = passing.where("NOT base_failed")
-    found: dict[str, dict[str, list[float]]] = {}
-    for shares in ("_classes", "_common"):
-        means = (passing.select("lang", F.posexplode(shares).alias("at", "share"))
-                 .groupBy("lang", "at").agg(F.avg("share").alias("share")).sort("lang", "at"))
-        for lang, _, share in means.collect():
-            found.setdefault(lang, {}).setdefault(shares, []).append(share or 0.0)
-    return found
+    shares = F.concat("_own.classes", "_own.common")
+    means = (measured.select("lang", F.posexplode(F.when(~F.col("_own.base_failed"), shares)).alias("at", "share"))
+             .groupBy("lang", "at").agg(F.avg("share").alias("share")).sort("lang", "at"))
+    found: dict[str, list[float]] = {}
+    for lang, _, share in means.collect():
+        found.setdefault(lang, []).append(share)
+    cut = len(_CLASSES) + 1
+    return {lang: {"classes": means[:cut], "common": means[cut:]} for lang, means in found.items()}
 
 
 def _distance(shares: Column, reference: list[float]) -> Column:
