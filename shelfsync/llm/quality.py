@@ -35,16 +35,17 @@ def judge_quality(docs: DataFrame, common_words: Mapping[str, list[str]] = COMMO
     (words inside runs of three words that occur again in the text) and base_failed: fewer than
     ``min_words`` words, or more than half of them repeated.
 
-    A language's reference is the mean, over all its documents that pass these rules, of their
+    A language's reference is the mean, over all its documents of ``min_words`` words, of their
     shares of character classes and of common words. class_distance and word_distance are the
     Jensen-Shannon distances (0 to 1) to it. They are null, and don't count, in texts of fewer
     than ``min_chars`` characters or ``min_compared_words`` words, and in languages without
-    common words or passing documents. Columns named like the added ones are replaced.
+    common words or such documents. Columns named like the added ones are replaced.
     """
     names = [c for c in docs.columns if c not in _ADDED]
     common = sorted({word for words in common_words.values() for word in words})
     measured = docs.select(*names, _measures(common, min_words).alias("_own"))
-    references = _references(measured.where(F.col("lang").isin(*common_words)))
+    references = _references(docs.where(F.col("lang").isin(*common_words))
+                             .select("lang", _measures(common, min_words, repeats=False).alias("_own")))
 
     def distance(shares: Column, name: str, enough: Column) -> Column:
         chosen = F.lit(None).cast("double")
@@ -68,8 +69,11 @@ def judge_quality(docs: DataFrame, common_words: Mapping[str, list[str]] = COMMO
             .select(*names, *(F.col("_verdict")[name].alias(name) for name in _ADDED)))
 
 
-def _measures(common: list[str], min_words: int) -> Column:
-    """The counts of the column ``text``, its shares of character classes and of common words."""
+def _measures(common: list[str], min_words: int, repeats: bool = True) -> Column:
+    """The counts of the column ``text``, its shares of character classes and of common words.
+
+    Without ``repeats`` the costliest count is left out, and taken as 0.
+    """
     text = F.coalesce("text", F.lit(""))
     trimmed = F.trim(text, F.lit(WHITE_SPACE))
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, _SPACES, -1))
@@ -81,7 +85,7 @@ def _measures(common: list[str], min_words: int) -> Column:
 
     def raw(own: Column) -> Column:
         marked = F.filter(own, lambda word: word.isin(*common))
-        return F.struct(F.size(own).cast("long").alias("words"), _repeated(own).cast("long").alias("repeated"),
+        return F.struct(F.size(own).cast("long").alias("words"), (_repeated(own) if repeats else F.lit(0)).cast("long").alias("repeated"),
                         let(F.array_join(own, ""), _left_lengths).alias("left"),
                         let(F.concat(F.lit(" "), F.array_join(marked, "  "), F.lit(" ")), counts).alias("common"))
 
@@ -115,11 +119,16 @@ def _repeated(words: Column) -> Column:
         return F.zip_with(F.slice(hashes, 1, count), pairs, lambda a, rest: F.xxhash64(a, rest))
 
     def places(found: Column) -> Column:
-        ordered = F.sort_array(F.transform(found, lambda run, at: F.struct(run.alias("run"), at.alias("at"))))
-        return let(ordered, lambda o: F.flatten(F.zip_with(
-            F.slice(o, 1, F.size(o) - 1), F.slice(o, 2, F.size(o) - 1),
-            lambda a, b: F.when(a["run"] == b["run"], F.array(*(x["at"] + k for x in (a, b) for k in range(3))))
-            .otherwise(F.array().cast("array<int>")))))
+        # A run's hash and place share one number, which sorts faster than a pair; the hash gives
+        # up as many bits as the place needs, and equal neighbours are compared in full.
+        width = F.ceil(F.log2(F.size(found) + 1)).cast("int")
+        keys = F.transform(found, lambda run, at: F.call_function("shiftleft", run, width).bitwiseOR(at.cast("long")))
+
+        def same(a: Column, b: Column) -> Column:
+            at = [x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), width) - 1).cast("int") for x in (a, b)]
+            return F.when(F.get(found, at[0]) == F.get(found, at[1]), F.array(*(x + k for x in at for k in range(3))))
+        return let(F.sort_array(keys), lambda o: F.flatten(F.array_compact(F.zip_with(
+            F.slice(o, 1, F.size(o) - 1), F.slice(o, 2, F.size(o) - 1), same))))
 
     def counted(found: Column) -> Column:
         return F.when(F.size(F.array_distinct(found)) == F.size(found), 0).otherwise(
