@@ -81,7 +81,7 @@ def _encoder(model: bytes, names: list[str]) -> Callable:
             found = []
             for text in batch.column("text"):
                 tokens = split(text.as_py() or "")
-                if new := list(set(tokens) - known.keys()):
+                if new := [token for token in set(tokens) if token not in known]:
                     if len(known) > KEPT_PRE_TOKENS:
                         known, new = {}, list(set(tokens))
                     known.update(zip(new, pieces.encode([_characters(t.encode()) for t in new], num_threads=1)))
