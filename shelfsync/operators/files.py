@@ -213,15 +213,21 @@ def unique_names(manifest: DataFrame) -> DataFrame:
     Symbol, URI and link attachments are named by their own rules, so a URI file can carry
     the very name a symbol file got; in the public copy one would replace the other. A name
     already used by an earlier attachment of the record (in FFT order) becomes
-    ``base_<k>.ext``, k being its 0-based place among the record's attachments; every other
-    name stays as it is.
+    ``base_<k>.ext``, k being its 0-based place among the record's attachments, or the first
+    free of ``base_<k>_1.ext`` and so on if an attachment has that name; every other name stays
+    as it is.
     """
     w = Window.partitionBy("id").orderBy("seq")
     earlier = F.collect_list("name").over(w.rowsBetween(Window.unboundedPreceding, -1))
     place = (F.row_number().over(w) - 1).cast("string")
-    renamed = F.concat(name_base(F.col("name")), F.lit("_"), place, F.lit("."), name_ext(F.col("name")))
-    return manifest.withColumn("name", F.when(F.array_contains(earlier, F.col("name")), renamed)
-                               .otherwise(F.col("name")))
+    given = F.collect_list("name").over(Window.partitionBy("id"))
+    named = manifest.withColumns({"_given": given, "_place": place, "_repeats": F.array_contains(earlier, F.col("name"))})
+    choices = F.transform(F.sequence(F.lit(0), F.size("_given")), lambda n: F.concat(
+        name_base(F.col("name")), F.lit("_"), F.col("_place"),
+        F.when(n > 0, F.concat(F.lit("_"), n.cast("string"))).otherwise(""), F.lit("."), name_ext(F.col("name"))))
+    return (named.withColumn("name", F.when(F.col("_repeats"), F.get(F.array_except(choices, "_given"), F.lit(0)))
+                             .otherwise(F.col("name")))
+            .drop("_given", "_place", "_repeats"))
 
 
 def fft_field(row: Column) -> Column:

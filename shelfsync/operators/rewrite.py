@@ -84,7 +84,7 @@ def classified_datafields(datafields: Column, labels: Column) -> Column:
 
     updated = F.transform(datafields, lambda f, i: F.when(i == pos - 1, set_a(f)).otherwise(f))
     head = F.when(pos > 0, updated).otherwise(F.concat(datafields, F.array(datafield("980", F.array(subfield("a", first))))))
-    rest = F.transform(F.slice(labels, 2, 100), lambda v: datafield("980", F.array(subfield("a", v))))
+    rest = F.transform(F.slice(labels, 2, F.size(labels)), lambda v: datafield("980", F.array(subfield("a", v))))
     return F.concat(head, rest)
 
 

@@ -89,10 +89,10 @@ def transform_bibs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """Bibs rewritten for export (control fields, identifiers, 980, cleaning) and packed into
-    ``<collection>`` payloads of at most ``BATCH_SIZE`` records."""
-    bibs = Tables(spark, folder).bibs().select(*REC.RECORD_COLUMNS)
-    rewritten = R.clean_values(R.classify_records(R.rekey_identifiers(R.strip_control_fields(bibs))))
+    """All bibs but drafts as exported, with links and attachments, packed into ``<collection>``
+    payloads of at most ``BATCH_SIZE`` records."""
+    t = Tables(spark, folder)
+    rewritten = transformed_bibs(t, t.bibs().filter(~SEL.is_draft()))
     xml = rewritten.select("record_type", "id", record_xml(F.col("controlfields"), F.col("datafields")).alias("xml"))
     return O.batch_payloads(xml, P.BATCH_SIZE)
 

@@ -145,8 +145,9 @@ def transform_auths(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_marcxml(spark: SparkSession, folder: str) -> DataFrame:
-    """Every stored record as one MARCXML ``<record>`` element (links as ``$0``)."""
-    recs = Tables(spark, folder).records()
+    """Every stored record as one MARCXML ``<record>`` element; links hold their heading and ``$0``."""
+    t = Tables(spark, folder)
+    recs = A.fill_links(t.records(), t.auths())
     return recs.select("record_type", "id", record_xml(F.col("controlfields"), F.col("datafields")).alias("xml"))
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-# Tables smaller than this are read as they are, whatever their number of splits.
-SPREAD_MIN_BYTES = 1 << 20
+# Number of partitions that tables are dealt into when read; unset, the files' own splits hold.
+# A snapshot that keeps each table in one file gains by it, a large deployment doesn't need it.
+READ_CONF = "spark.shelfsync.readPartitions"
 
 
 class Tables:
@@ -30,18 +31,10 @@ class Tables:
         return os.path.join(self.folder, f"{name}.parquet")
 
     def read(self, name: str) -> DataFrame:
-        """The table, spread over the session's cores when its files give fewer splits.
-
-        A large deployment reads many files and gets many splits; a small snapshot stored in
-        one file would otherwise put every record (and its nested-field work) in one task.
-        Only tables over ``SPREAD_MIN_BYTES`` are spread, so tiny tables take no shuffle.
-        """
+        """The table, dealt into as many partitions as READ_CONF says, if it is set."""
         df = self.spark.read.parquet(self.path(name))
-        cores = self.spark.sparkContext.defaultParallelism
-        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        if int(str(size)) >= SPREAD_MIN_BYTES and df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-        return df
+        parts = self.spark.conf.get(READ_CONF, None)
+        return df.repartition(int(parts)) if parts else df
 
     def bibs(self) -> DataFrame:
         """Stored bibs with a ``record_type`` column."""

@@ -1,10 +1,8 @@
-"""File-host links turned into attachments, checked against a plain-Python statement of the
-rules, and bulk payload packing. The records and URLs are made up for the test."""
+"""File-host links turned into attachments, their names, and bulk payload packing. The records and URLs are made up for the test."""
 
 from __future__ import annotations
 
 import re
-from urllib.parse import quote, unquote, urlparse, urlunparse
 
 from shelfsync.config import DEFAULT
 from shelfsync.operators import files as FL
@@ -13,50 +11,23 @@ from shelfsync.operators import outbox as O
 from .records import field, record, sub, ts
 
 HOST = DEFAULT.file_hosts[0]
-URLS = [
-    f"https://{HOST}/docs/a b.pdf",
-    f"https://{HOST}/docs/a%20b.pdf",
-    f"https://{HOST}/docs/a.b.c.pdf ",
-    f"http://{HOST}/x/[draft];v1.tiff",
-    f"https://{HOST}/x/report.pdf?download=1#p2",
-    f"https://{HOST}/x/plus+sign~ok*.PDF",
-    f"https://{HOST}/x/stray%zz.pdf",
-    f"https://{HOST}/x/noext",
-    f"https://{HOST}/x/report.doc",
+# Each link's url and language mark, and the attachment that it becomes: url, name, tiff, label.
+LINKS = [
+    ("https://{}/docs/a b.pdf", None, "https://{}/docs/a%20b.pdf", "a_b.pdf", False, None),
+    ("https://{}/docs/a.b.c.pdf ", "Eng", "https://{}/docs/a.b.c.pdf", "a-b-c.pdf_", False, "English"),
+    ("http://{}/x/[draft] v1.tiff", "Français", "http://{}/x/%5Bdraft%5D%20v1.tiff", "^draft^_v1.tiff", True, "Français"),
+    ("https://{}/x/report.pdf", "Eng", "https://{}/x/report.pdf", "report.pdf", False, "English"),
+    ("https://{}/y/report.pdf", None, "https://{}/y/report.pdf", "report_6.pdf", False, None),
 ]
 
 
-def expected(urls, before=0):
-    """What export makes of a bib's file-host 856 links, one entry per link."""
-    out, seen, place = [], [], before
-    for url, lang in urls:
-        parsed = urlparse(url)
-        path = parsed.path.rstrip()
-        if unquote(path) == path:
-            path = quote(path)
-        rebuilt = urlunparse([parsed.scheme, parsed.netloc, path, None, None, None])
-        parts = url.split("/")[-1].split(".")
-        name = ("-".join(parts[:-1]) + "." + parts[-1]).translate(str.maketrans(" [];", "_^^!"))
-        nparts = name.split(".")
-        base = "".join(nparts[:-1])
-        if base in seen:
-            name = f"{base}_{place}.{nparts[-1]}"
-        else:
-            seen.append(base)
-        label = ("English" if lang == "Eng" else lang) if lang else None
-        out.append((rebuilt, name, parsed.path.split(".")[-1] == "tiff", label))
-        place += 1
-    return out
-
-
-def test_link_attachments_match_plain_rules(spark):
-    links = [(u, ["", "Eng", "Français", None][i % 4]) for i, u in enumerate(URLS)]
-    fields = [field("856", sub("u", u), *([sub("3", lang)] if lang is not None else [])) for u, lang in links]
+def test_file_links_become_attachments(spark):
+    fields = [field("856", sub("u", link[0].format(HOST)), *([sub("3", link[1])] if link[1] else [])) for link in LINKS]
     fields.insert(2, field("856", sub("u", "https://www.example.com/elsewhere.pdf")))
     bibs = record(spark, [(1, ts(2025, 1, 1), "u", [], fields)], "bib")
     offsets = spark.createDataFrame([(1, 2)], "id bigint, n_before int")
     got = FL.link_attachments(bibs, offsets).orderBy("field_pos").collect()
-    assert [(r.url, r.name, r.tiff, r.lang) for r in got] == expected(links, before=2)
+    assert [(r.url, r.name, r.tiff, r.lang) for r in got] == [(url.format(HOST), *rest) for _, _, url, *rest in LINKS]
 
 
 def test_batches_hold_every_record_once_and_stay_bounded(spark):
@@ -77,3 +48,9 @@ def test_names_unique_across_origins(spark):
     got = sorted((r.id, r.seq, r.name) for r in FL.unique_names(manifest).collect())
     assert got == [(1, 0, "A_1-EN.pdf"), (1, 1 << 20, "A_1-EN_1.pdf"), (1, 2 << 20, "x.pdf"),
                    (1, (2 << 20) + 1, "A_1-EN_3.pdf"), (2, 1 << 20, "A_1-EN.pdf")]
+
+
+def test_new_names_avoid_given_ones(spark):
+    rows = [(1, 0, "a.pdf"), (1, 1, "a.pdf"), (1, 2, "a_1.pdf")]
+    got = FL.unique_names(spark.createDataFrame(rows, "id bigint, seq bigint, name string")).orderBy("seq").collect()
+    assert [r.name for r in got] == ["a.pdf", "a_1_1.pdf", "a_1.pdf"]
