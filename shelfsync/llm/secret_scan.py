@@ -29,8 +29,8 @@ class Rule:
 BASE_RULES = (
     Rule("assign", r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]+""",
          r"""(?is)^[a-z_]+["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{6,}$"""),
-    Rule("access", r"AKIA[A-Z0-9]+", r"^.{20,}$"),
-    Rule("hex", r"[0-9a-f]+", r"^.{24,}$"),
+    Rule("access", r"AKIA[A-Z0-9]{16,}"),
+    Rule("hex", r"[0-9a-f]{24,}"),
 )
 # Keys and tokens that common services issue with a fixed beginning.
 ISSUED_RULES = (
