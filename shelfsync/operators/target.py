@@ -21,17 +21,15 @@ def key_target_records(target: DataFrame) -> DataFrame:
 def target_by_source(target: DataFrame) -> DataFrame:
     """One public-copy record per catalogue key: the copy with the lowest target id.
 
-    Returns record_type, id (the catalogue id), target_id, n_copies, and the copy's
-    datafields, controlfields and updated_utc. A row_number filter over the key lets Spark
+    Returns record_type, id (the catalogue id), target_id, and the copy's datafields,
+    controlfields and updated_utc. A row_number filter over the key lets Spark
     keep only the best copy per key on each partition before the shuffle.
     """
     keyed = key_target_records(target)
     w = Window.partitionBy("record_type", "source_id").orderBy(F.col("target_id").asc_nulls_last())
     ranked = keyed.withColumn("_rn", F.row_number().over(w))
-    copies = keyed.groupBy("record_type", "source_id").agg(F.count("*").alias("n_copies"))
-    best = ranked.filter(F.col("_rn") == 1).join(copies, ["record_type", "source_id"])
-    return best.select(
-        "record_type", F.col("source_id").alias("id"), "target_id", "n_copies",
+    return ranked.filter(F.col("_rn") == 1).select(
+        "record_type", F.col("source_id").alias("id"), "target_id",
         F.col("datafields").alias("t_datafields"), F.col("controlfields").alias("t_controlfields"),
         F.col("updated_utc").alias("t_updated"), F.col("is_deleted").alias("t_deleted"))
 

@@ -12,8 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfsync import schema as S
+from shelfsync.config import DEFAULT
+from shelfsync.functions.marc import datafield, subfield
 from shelfsync.operators import authorities as A
 from shelfsync.operators import diff as D
+from shelfsync.operators import files as FL
 from shelfsync.operators import rewrite as R
 from shelfsync.operators import target as TG
 from shelfsync.sources import marcxml as MX
@@ -50,13 +53,13 @@ def published(bibs, auths, edit=None):
                                              "page_id bigint, collection string, fetched timestamp, xml string")
 
 
-def compare(bibs, auths, pages):
+def compare(bibs, auths, pages, files=()):
     spark = bibs.sparkSession
     target_one = TG.target_by_source(MX.target_records(pages))
     pairs = D.build_pairs(A.fill_links(bibs, auths), target_one)
-    empty_files = spark.createDataFrame([], S.FILE)
+    stored = spark.createDataFrame(list(files), S.FILE)
     empty_list = spark.createDataFrame([], "symbol string")
-    decided = D.decide(D.compare_pairs(pairs, empty_files, empty_list)).withColumn("patch", D.build_patch())
+    decided = D.decide(D.compare_pairs(pairs, stored, empty_list)).withColumn("patch", D.build_patch())
     return {r.id: r for r in decided.collect()}
 
 
@@ -117,3 +120,46 @@ def test_edited_and_extra_fields_are_patched(catalogue):
     # A patch resends every source field of a taken tag, then the blanked fields.
     assert [(f.tag, [(s.code, s.value) for s in f.subfields]) for f in out[3].patch] == [("245", [("a", "plain")])]
     assert [(f.tag, [(s.code, s.value) for s in f.subfields]) for f in out[2].patch] == [("590", [("a", "")])]
+
+
+def stored_file(file_id, name, uri, size, symbol=None):
+    return (file_id, name, [("symbol", symbol)] if symbol else [], ["EN"], "application/pdf", None, uri, size,
+            ts(2025, 1, 1), None)
+
+
+def held_files(*files):
+    """An edit of the published form: the copy of every record holds these (name, size) files."""
+    def edit(df):
+        links = [datafield("856", F.array(subfield("s", str(size)), subfield(
+            "u", f"https://{DEFAULT.target_host}/record/1/files/{name}"))) for name, size in files]
+        return df.withColumn("datafields", F.concat("datafields", F.array(*links)))
+    return edit
+
+
+def test_a_file_under_its_stored_name_settles(spark):
+    auths = record(spark, [], "auth")
+    bibs = record(spark, [(1, ts(2025, 5, 1), "u", [], [field("245", sub("a", "t")), field("561", sub("u", "h.org/x/tail.pdf"))])], "bib")
+    files = [stored_file("f1", "stored.pdf", "h.org/x/tail.pdf", 5)]
+    assert compare(bibs, auths, published(bibs, auths, held_files(("stored.pdf", 5))), files)[1].decision is None
+    assert compare(bibs, auths, published(bibs, auths, held_files(("old.pdf", 5))), files)[1].decision == "replace"
+
+
+def test_the_first_symbols_file_settles(spark):
+    auths = record(spark, [], "auth")
+    bibs = record(spark, [(1, ts(2025, 5, 1), "u", [], [field("191", sub("a", "A/1")), field("191", sub("a", "A/2"))])], "bib")
+    files = [stored_file("f1", "one.pdf", "h.org/1.pdf", 5, "A/1"), stored_file("f2", "two.pdf", "h.org/2.pdf", 6, "A/2")]
+    name = FL.symbol_attachments(bibs, spark.createDataFrame(files, S.FILE),
+                                 spark.createDataFrame([], "symbol string")).first().name
+    assert compare(bibs, auths, published(bibs, auths, held_files((name, 5))), files)[1].decision is None
+    assert compare(bibs, auths, published(bibs, auths, held_files((name, 4))), files)[1].decision == "replace"
+
+
+def test_unresolved_links_and_cleaned_repeats_settle(spark):
+    auths = record(spark, [], "auth")
+    bibs = record(spark, [
+        (1, ts(2025, 5, 1), "u", [], [field("245", sub("a", "t")), field("700", sub("a", None, 99))]),
+        (2, ts(2025, 5, 1), "u", [], [field("500", sub("a", "x"), ind1="_"), field("500", sub("a", "x"), ind1="_")]),
+    ], "bib")
+    out = compare(bibs, auths, published(bibs, auths))
+    assert out[1].decision is None and out[1].unresolved_tags == ["700"]
+    assert out[2].decision is None
