@@ -190,40 +190,76 @@ def payload_xml(t: Tables, acts: DataFrame) -> DataFrame:
     return out
 
 
-def sync_selection(t: Tables) -> DataFrame:
+def without_bulk_edits(t: Tables, keys: DataFrame) -> DataFrame:
+    """``keys`` less the records that a bulk-edit user last changed or deleted."""
+    live = t.records().select(*KEY, "user")
+    kept = SEL.exclude_bulk_edits(live.join(keys, KEY, "left_semi")).select(*KEY)
+    deleted = t.history().select(*KEY, F.col("deleted.user").alias("user")).join(keys, KEY, "left_semi")
+    dead = SEL.exclude_bulk_edits(deleted).select(*KEY).distinct().join(live, KEY, "left_anti")
+    return kept.unionByName(dead)
+
+
+def queued_keys(queue: DataFrame, job: str) -> DataFrame:
+    """The record keys a job has in the queue."""
+    return queue.filter(F.col("source") == job).select("record_type", F.col("record_id").alias("id")).distinct()
+
+
+def sync_selection(t: Tables, since=P.SYNC_SINCE, to=P.SYNC_TO, job: str = P.SYNC_JOB) -> DataFrame:
     """Keys of one sync run: the window's change set plus the job's queue (tombstones rebuilt
     from the deletion history), bulk edits left out."""
-    cs = C.change_set(t.records(), t.files(), t.history(), P.SYNC_SINCE, P.SYNC_TO).select(*KEY)
-    q = t.queue().filter(F.col("source") == P.SYNC_JOB).select("record_type", F.col("record_id").alias("id")).distinct()
-    keys = cs.unionByName(q).distinct()
+    cs = C.change_set(t.records(), t.files(), t.history(), since, to).select(*KEY)
+    return without_bulk_edits(t, cs.unionByName(queued_keys(t.queue(), job)).distinct())
+
+
+def plan_run(t: Tables, keys: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+    """What one sync run sends for ``keys`` and what it leaves for the next run.
+
+    The first frame holds the actions that go out, at most ``limit`` (0: all), live records
+    first, oldest first. The second holds the keys to queue with their action: those over the
+    limit, and records with links whose authority is missing. Such a record is neither created
+    nor replaced before its links resolve, but its other fields are corrected, so it can be in
+    both frames; its queue row then has no action.
+    """
     live = t.records().join(keys, KEY, "left_semi")
-    kept = SEL.exclude_bulk_edits(live).select(*KEY)
-    dead = keys.join(t.records().select(*KEY), KEY, "left_anti")
-    return kept.unionByName(dead)
+    waiting = materialize(A.unresolved_counts(live, t.auths()).filter("n_unresolved > 0").select(*KEY))
+    acts = actions(t, keys)
+    whole = acts.filter(F.col("action").isin("create", "replace")).join(waiting, KEY, "left_semi").select(*KEY)
+    capped = materialize(O.cap_updates(acts.join(whole, KEY, "left_anti"), limit, queue_on=True))
+    over = capped.filter(F.col("outcome") == "queue").select(*KEY, "action", "export_type", "mode")
+    held = acts.join(whole, KEY, "left_semi").select(*over.columns)
+    rest = waiting.join(held.unionByName(over), KEY, "left_anti").select(
+        *KEY, *(F.lit(None).cast("string").alias(c) for c in over.columns[2:]))
+    return capped.filter(F.col("outcome") == "send"), over.unionByName(held).unionByName(rest)
+
+
+def submissions(t: Tables, send: DataFrame, run_start) -> DataFrame:
+    """Outbox rows with their payload (``outbox.submission_outbox``) and the action of each."""
+    return O.submission_outbox(send.join(payload_xml(t, send), KEY, "left"), run_start).join(
+        send.select("record_type", F.col("id").alias("record_id"), "action"), ["record_type", "record_id"])
 
 
-def sync_run(spark: SparkSession, folder: str) -> DataFrame:
-    """One forced sync run over the monthly window and the queue.
+def sync_run(spark: SparkSession, folder: str, since=P.SYNC_SINCE, to=P.SYNC_TO, limit: int = P.UPDATE_LIMIT,
+             job: str = P.SYNC_JOB, run_start=P.RUN_START) -> DataFrame:
+    """One forced sync run over the window from ``since`` to ``to`` and the job's queue.
 
-    Actions are capped at ``UPDATE_LIMIT`` (live records first, oldest first); the capped
-    ones are submitted with their payload and the rest are queued. Columns: outcome
-    ('send' or 'queue'), record_type, record_id, action, export_type, mode, export_start,
-    export_id, token.
+    At most ``limit`` actions are submitted with their payload; the rest are queued, and keys
+    that the run checked leave the queue (see ``plan_run``). Columns: outcome, record_type,
+    record_id, action, export_type, mode, export_start, export_id, token. Outcomes: 'send';
+    'queue' for keys the next run takes up; 'settled' for keys that were queued and are done.
     """
     t = Tables(spark, folder)
-    acts = actions(t, sync_selection(t))
-    capped = O.cap_updates(acts, P.UPDATE_LIMIT, queue_on=True)
-    send = capped.filter(F.col("outcome") == "send")
-    xml = payload_xml(t, send)
-    ob = O.submission_outbox(send.join(xml, KEY, "left"), P.RUN_START).join(
-        send.select("record_type", F.col("id").alias("record_id"), "action"), ["record_type", "record_id"])
-    ob = ob.select(F.lit("send").alias("outcome"), "record_type", "record_id", "action", "export_type", "mode",
-                   "export_start", "export_id", "token")
-    q = capped.filter(F.col("outcome") == "queue").select(
-        F.lit("queue").alias("outcome"), "record_type", F.col("id").alias("record_id"), "action", "export_type", "mode",
-        F.to_timestamp(F.lit(P.RUN_START)).alias("export_start"), F.lit(None).cast("string").alias("export_id"),
+    keys = materialize(sync_selection(t, since, to, job))
+    send, held = plan_run(t, keys, limit)
+    sent = submissions(t, send, run_start).select(
+        F.lit("send").alias("outcome"), "record_type", "record_id", "action", "export_type", "mode", "export_start",
+        "export_id", "token")
+    done = queued_keys(t.queue(), job).join(held, KEY, "left_anti").select(
+        *KEY, *(F.lit(None).cast("string").alias(c) for c in ("action", "export_type", "mode")))
+    kept = held.withColumn("outcome", F.lit("queue")).unionByName(done.withColumn("outcome", F.lit("settled"))).select(
+        "outcome", "record_type", F.col("id").alias("record_id"), "action", "export_type", "mode",
+        F.to_timestamp(F.lit(str(run_start))).alias("export_start"), F.lit(None).cast("string").alias("export_id"),
         F.lit(None).cast("string").alias("token"))
-    return ob.unionByName(q)
+    return sent.unionByName(kept)
 
 
 def cap_updates(spark: SparkSession, folder: str) -> DataFrame:

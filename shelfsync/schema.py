@@ -48,6 +48,15 @@ FILE = T.StructType([
     T.StructField("updated", T.TimestampType()),
 ])
 
+# Deletions, and restores, of records.
+DELETION = T.StructType([
+    T.StructField("record_type", T.StringType()),
+    T.StructField("id", T.LongType()),
+    T.StructField("deleted", T.StructType([
+        T.StructField("time", T.TimestampType()), T.StructField("user", T.StringType())])),
+    T.StructField("restored", T.StructType([T.StructField("time", T.TimestampType())])),
+])
+
 EXPORT_LOG = T.StructType([
     T.StructField("source", T.StringType()),
     T.StructField("record_type", T.StringType()),

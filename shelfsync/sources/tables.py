@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -71,3 +71,35 @@ class Tables:
 
     def target_pages(self) -> DataFrame:
         return self.read("target_pages")
+
+
+class ChangingTables(Tables):
+    """Tables that grow by files of changes: the latest row of a record, file or deletion counts.
+
+    A record whose latest row is older than its deletion is gone, unless it was restored since.
+    """
+
+    def bibs(self) -> DataFrame:
+        return self._not_deleted(super().bibs())
+
+    def auths(self) -> DataFrame:
+        return self._not_deleted(super().auths())
+
+    def files(self) -> DataFrame:
+        return _latest(super().files(), ["id"], F.coalesce("updated", "timestamp"))
+
+    def history(self) -> DataFrame:
+        return _latest(super().history(), ["record_type", "id"], F.greatest("deleted.time", "restored.time"))
+
+    def _not_deleted(self, records: DataFrame) -> DataFrame:
+        gone = self.history().filter(
+            F.col("deleted.time").isNotNull() & ~F.coalesce(F.col("restored.time") >= F.col("deleted.time"), F.lit(False))
+        ).select("record_type", "id", F.col("deleted.time").alias("gone"))
+        latest = _latest(records, ["record_type", "id"], F.col("updated"))
+        return latest.join(gone, ["record_type", "id"], "left").filter(
+            F.col("gone").isNull() | (F.col("updated") > F.col("gone"))).drop("gone")
+
+
+def _latest(rows: DataFrame, key: list[str], time: Column) -> DataFrame:
+    newest = Window.partitionBy(*key).orderBy(time.desc_nulls_last())
+    return rows.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") == 1).drop("_rn")
