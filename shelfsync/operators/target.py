@@ -125,16 +125,20 @@ def find_orphans(target: DataFrame, records: DataFrame) -> DataFrame:
     return t.join(records.select(*KEY), KEY, "left_anti").select("record_type", "target_id", "source_id")
 
 
-def snapshot_coverage(pages: DataFrame, target: DataFrame, orphans: DataFrame) -> DataFrame:
-    """Per collection: pages, declared total (greatest on any page), records seen, orphans
-    and completeness (seen >= declared). Page figures come from the pages themselves, so a
-    page without records still counts."""
+def page_coverage(pages: DataFrame) -> DataFrame:
+    """Per record type: saved pages, declared total (greatest on any page), records seen, and
+    whether that is all. Figures come from the pages themselves, so a page without records, or
+    one that does not parse, still counts."""
     from shelfsync.sources.marcxml import page_summary
-    cov = page_summary(pages).groupBy("record_type").agg(
-        F.count("*").alias("pages"), F.max("total").alias("declared"), F.sum("n_records").alias("seen"))
+    return page_summary(pages).groupBy("record_type").agg(
+        F.count("*").alias("pages"), F.max("total").alias("declared"), F.sum("n_records").alias("seen")).withColumn(
+        "complete", F.coalesce(F.col("seen") >= F.col("declared"), F.lit(False)))
+
+
+def snapshot_coverage(pages: DataFrame, target: DataFrame, orphans: DataFrame) -> DataFrame:
+    """Per collection: the figures of ``page_coverage`` and the number of orphans."""
     orph = orphans.groupBy("record_type").agg(F.count("*").alias("orphans"))
-    return (cov.join(orph, "record_type", "left")
+    return (page_coverage(pages).join(orph, "record_type", "left")
             .select(F.col("record_type").alias("collection"), F.col("pages").cast("bigint").alias("pages"),
                     F.col("declared").cast("bigint").alias("declared"), F.col("seen").cast("bigint").alias("seen"),
-                    F.coalesce(F.col("orphans"), F.lit(0)).cast("bigint").alias("orphans"),
-                    F.coalesce(F.col("seen") >= F.col("declared"), F.lit(False)).alias("complete")))
+                    F.coalesce(F.col("orphans"), F.lit(0)).cast("bigint").alias("orphans"), "complete"))

@@ -97,23 +97,23 @@ def batch_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return O.batch_payloads(xml, P.BATCH_SIZE)
 
 
-def export_selection(t: Tables) -> DataFrame:
-    """Keys an export of the monthly window sends: records modified in the window, bibs with
+def export_selection(t: Tables, since=P.SYNC_SINCE, to=P.SYNC_TO) -> DataFrame:
+    """Keys an export of the window from ``since`` to ``to`` sends: records modified in the window, bibs with
     changed files, and tombstones of deletions since the window start that are not live."""
     recs = t.records()
-    live = C.change_set(recs, t.files(), t.history(), P.SYNC_SINCE, P.SYNC_TO).filter(~F.col("is_tombstone"))
-    tomb = C.tombstones_absent(t.history(), recs, P.SYNC_SINCE)
+    live = C.change_set(recs, t.files(), t.history(), since, to).filter(~F.col("is_tombstone"))
+    tomb = C.tombstones_absent(t.history(), recs, since)
     return live.select("record_type", "id", F.lit(False).alias("is_tombstone")).unionByName(
         tomb.select("record_type", "id", F.lit(True).alias("is_tombstone")))
 
 
-def exported_records(t: Tables) -> DataFrame:
-    """The export of the monthly window as rewritten records: record_type, id, is_tombstone,
+def exported_records(t: Tables, since=P.SYNC_SINCE, to=P.SYNC_TO) -> DataFrame:
+    """The export of the window from ``since`` to ``to`` as rewritten records: record_type, id, is_tombstone,
     n_unresolved, controlfields, datafields. Draft bibs are left out."""
-    sel = export_selection(t)
+    sel = export_selection(t, since, to)
     recs = t.records().join(sel.filter(~F.col("is_tombstone")).select("record_type", "id"), ["record_type", "id"], "left_semi")
     recs = recs.filter((F.col("record_type") != "bib") | ~SEL.is_draft())
-    tomb = C.tombstone_records(C.tombstones_absent(t.history(), t.records(), P.SYNC_SINCE))
+    tomb = C.tombstone_records(C.tombstones_absent(t.history(), t.records(), since))
     bibs = recs.filter(F.col("record_type") == "bib").unionByName(tomb.filter(F.col("record_type") == "bib"))
     auths = recs.filter(F.col("record_type") == "auth").unionByName(tomb.filter(F.col("record_type") == "auth"))
     out_b = transformed_bibs(t, bibs)
@@ -123,11 +123,11 @@ def exported_records(t: Tables) -> DataFrame:
     return both.withColumn("is_tombstone", R.is_tombstone())
 
 
-def export_to_marcxml(spark: SparkSession, folder: str) -> DataFrame:
-    """The monthly export as MARCXML ``<record>`` rows in (record_type, id) order; a file
-    export keeps records with unresolved links."""
+def export_to_marcxml(spark: SparkSession, folder: str, since=P.SYNC_SINCE, to=P.SYNC_TO) -> DataFrame:
+    """The window's export as MARCXML ``<record>`` rows, in no fixed order; a file export keeps
+    records with unresolved links."""
     t = Tables(spark, folder)
-    out = exported_records(t)
+    out = exported_records(t, since, to)
     return out.select("record_type", "id", "is_tombstone",
                       record_xml(F.col("controlfields"), F.col("datafields")).alias("xml"))
 
@@ -139,30 +139,35 @@ def write_export_collection(spark: SparkSession, folder: str, path: str) -> None
     write_marcxml(exported_records(t), path)
 
 
-def export_submissions(spark: SparkSession, folder: str) -> DataFrame:
-    """The monthly export as submissions: ready records become outbox rows, records whose
+def export_submissions(spark: SparkSession, folder: str, since=P.SYNC_SINCE, to=P.SYNC_TO,
+                       job: str = P.EXPORT_JOB, run_start=P.RUN_START) -> DataFrame:
+    """The window's export as submissions: ready records become outbox rows, records whose
     links cannot be resolved are routed to the backlog queue instead.
 
-    Columns: route ('outbox' or 'queue'), record_type, record_id, export_type, mode,
-    export_start, export_id, token.
+    Columns: route, record_type, record_id, export_type, mode, export_start, export_id, token,
+    source, export_end. Routes: 'outbox'; 'queue'; 'log' for the rows of the export log, one a
+    submission and, with export_end and no record_id, one end marker a record type.
     """
     t = Tables(spark, folder)
-    out = exported_records(t)
-    ready = out.filter(F.col("n_unresolved") == 0)
-    deferred = out.filter(F.col("n_unresolved") > 0)
+    out = materialize(exported_records(t, since, to).select(
+        "record_type", "id", "n_unresolved", record_xml(F.col("controlfields"), F.col("datafields")).alias("xml")))
     # Export submissions carry no export type (sync submissions do); delivery checks let
     # typeless submissions through.
-    acts = ready.select("record_type", "id", F.lit(None).cast("string").alias("export_type"),
-                        F.lit("insertorreplace").alias("mode"),
-                        record_xml(F.col("controlfields"), F.col("datafields")).alias("xml"))
-    ob = O.submission_outbox(acts, P.RUN_START).drop("xml").withColumn("route", F.lit("outbox"))
-    q = deferred.select(
-        F.lit("queue").alias("route"), "record_type", F.col("id").alias("record_id"),
-        F.lit(None).cast("string").alias("export_type"), F.lit(None).cast("string").alias("mode"),
-        F.to_timestamp(F.lit(P.RUN_START)).alias("export_start"), F.lit(None).cast("string").alias("export_id"),
-        F.lit(None).cast("string").alias("token"))
-    return ob.select(*q.columns).unionByName(q)
-
+    acts = out.filter(F.col("n_unresolved") == 0).select(
+        "record_type", "id", F.lit(None).cast("string").alias("export_type"), F.lit("insertorreplace").alias("mode"), "xml")
+    sent = O.submission_outbox(acts, run_start).drop("xml").withColumn("source", F.lit(job))
+    logged = O.audit_rows(sent.select(
+        "*", F.col("export_start").alias("time"), F.lit(None).cast("int").alias("response_code"),
+        F.lit(None).cast("string").alias("response_text")))
+    deferred = out.filter(F.col("n_unresolved") > 0).select(
+        "record_type", F.col("id").alias("record_id"), F.to_timestamp(F.lit(str(run_start))).alias("export_start"),
+        F.lit(job).alias("source"))
+    rows = (sent.withColumn("route", F.lit("outbox"))
+            .unionByName(deferred.withColumn("route", F.lit("queue")), allowMissingColumns=True)
+            .unionByName(logged.unionByName(O.run_markers(logged)).withColumn("route", F.lit("log")),
+                         allowMissingColumns=True))
+    return rows.select("route", "record_type", "record_id", "export_type", "mode", "export_start", "export_id", "token",
+                       "source", "export_end")
 
 
 def queue_deferred(spark: SparkSession, folder: str, queue_folder: str, version: str) -> str:

@@ -16,6 +16,7 @@ from shelfsync.operators import selection as SEL
 from shelfsync.operators import target as TG
 from shelfsync.plans import params as P
 from shelfsync.plans.attachments import transformed_bibs
+from shelfsync.plans.monitoring import delivery_gate
 from shelfsync.plans.public_copy import presence, target_copies
 from shelfsync.sources import records as REC
 from shelfsync.sources.marcxml import record_xml
@@ -23,6 +24,8 @@ from shelfsync.session import materialize
 from shelfsync.sources.tables import Tables
 
 KEY = ["record_type", "id"]
+RUN_COLUMNS = ("outcome string, record_type string, record_id bigint, action string, export_type string, mode string, "
+               "export_start timestamp, export_id string, token string")
 
 
 def pairs_of(t: Tables, records: DataFrame | None = None) -> DataFrame:
@@ -215,15 +218,22 @@ def plan_run(t: Tables, keys: DataFrame, limit: int) -> tuple[DataFrame, DataFra
     """What one sync run sends for ``keys`` and what it leaves for the next run.
 
     The first frame holds the actions that go out, at most ``limit`` (0: all), live records
-    first, oldest first. The second holds the keys to queue with their action: those over the
-    limit, and records with links whose authority is missing. Such a record is neither created
-    nor replaced before its links resolve, but its other fields are corrected, so it can be in
-    both frames; its queue row then has no action.
+    first, oldest first. The second holds the keys to queue with their action:
+
+    - those over the limit;
+    - records with links whose authority is missing. Such a record is neither created nor
+      replaced before its links resolve, but its other fields are corrected, so it can be in
+      both frames; its queue row then has no action;
+    - creates of a record type whose snapshot of the public copy lacks records that its pages
+      declare: the record may be published already.
     """
     live = t.records().join(keys, KEY, "left_semi")
     waiting = materialize(A.unresolved_counts(live, t.auths()).filter("n_unresolved > 0").select(*KEY))
     acts = actions(t, keys)
-    whole = acts.filter(F.col("action").isin("create", "replace")).join(waiting, KEY, "left_semi").select(*KEY)
+    partial = TG.page_coverage(t.target_pages()).filter("NOT complete").select("record_type")
+    whole = materialize(
+        acts.filter(F.col("action").isin("create", "replace")).join(waiting, KEY, "left_semi").select(*KEY)
+        .unionByName(acts.filter("action = 'create'").join(partial, "record_type", "left_semi").select(*KEY)).distinct())
     capped = materialize(O.cap_updates(acts.join(whole, KEY, "left_anti"), limit, queue_on=True))
     over = capped.filter(F.col("outcome") == "queue").select(*KEY, "action", "export_type", "mode")
     held = acts.join(whole, KEY, "left_semi").select(*over.columns)
@@ -239,14 +249,20 @@ def submissions(t: Tables, send: DataFrame, run_start) -> DataFrame:
 
 
 def sync_run(spark: SparkSession, folder: str, since=P.SYNC_SINCE, to=P.SYNC_TO, limit: int = P.UPDATE_LIMIT,
-             job: str = P.SYNC_JOB, run_start=P.RUN_START) -> DataFrame:
-    """One forced sync run over the window from ``since`` to ``to`` and the job's queue.
+             job: str = P.SYNC_JOB, run_start=P.RUN_START, force: bool = True) -> DataFrame:
+    """One sync run over the window from ``since`` to ``to`` and the job's queue.
+
+    Without ``force`` the run does nothing, and returns no rows, until the public copy has
+    taken in the job's last submission (``monitoring.delivery_gate``).
 
     At most ``limit`` actions are submitted with their payload; the rest are queued, and keys
     that the run checked leave the queue (see ``plan_run``). Columns: outcome, record_type,
     record_id, action, export_type, mode, export_start, export_id, token. Outcomes: 'send';
     'queue' for keys the next run takes up; 'settled' for keys that were queued and are done.
     """
+    if not force and delivery_gate(spark, folder).filter(
+            (F.col("source") == job) & (F.col("verdict") != "proceed")).take(1):
+        return spark.createDataFrame([], RUN_COLUMNS)
     t = Tables(spark, folder)
     keys = materialize(sync_selection(t, since, to, job))
     send, held = plan_run(t, keys, limit)
