@@ -220,7 +220,7 @@ def unique_names(manifest: DataFrame) -> DataFrame:
     w = Window.partitionBy("id").orderBy("seq")
     earlier = F.collect_list("name").over(w.rowsBetween(Window.unboundedPreceding, -1))
     place = (F.row_number().over(w) - 1).cast("string")
-    given = F.collect_list("name").over(Window.partitionBy("id"))
+    given = F.collect_list("name").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     named = manifest.withColumns({"_given": given, "_place": place, "_repeats": F.array_contains(earlier, F.col("name"))})
     choices = F.transform(F.sequence(F.lit(0), F.size("_given")), lambda n: F.concat(
         name_base(F.col("name")), F.lit("_"), F.col("_place"),
