@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfsync.config import DEFAULT, SiteConfig
+from shelfsync.functions.unicode import nfd_keys
 from shelfsync.session import salted_lookup
 
 KEY = ["record_type", "id"]
@@ -59,6 +61,40 @@ def unresolved_counts(records: DataFrame, auths: DataFrame) -> DataFrame:
         F.count_if(~F.col("found")).cast("int").alias("n_unresolved"))
 
 
+def stale_headings(copies: DataFrame, auths: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
+    """Links of published records that no longer show their authority's heading.
+
+    ``copies`` has record_type, id and t_datafields. Returns record_type, id, auth_id and status:
+    'missing' if the authority or its heading is gone, 'stale' if a subfield differs, under
+    Unicode NFD, from the heading's first value of the same code. Fields are compared in their
+    own row, so only the headings are joined.
+    """
+    prefix = config.auth_prefix
+    zero = F.get(F.filter("f.subfields", lambda s: s["code"] == "0"), 0)["value"]
+    linked = F.when(zero.startswith(prefix), F.substring(zero, len(prefix) + 1, 1 << 30))
+    fields = (copies.select(*KEY, F.explode("t_datafields").alias("f"))
+              .withColumn("auth_id", F.when(linked.rlike(r"^[+-]?[0-9]+$"), linked.try_cast("bigint")))
+              .filter(F.col("auth_id").isNotNull())
+              .select(*KEY, "auth_id", *_codes_and_values(F.col("f.subfields"), "codes", "shown")))
+    heading = F.get(F.filter("datafields", lambda f: f["tag"].startswith("1")), 0)["subfields"]
+    headings = (auths.select(F.col("id").alias("auth_id"), heading.alias("subs")).filter(F.col("subs").isNotNull())
+                .select("auth_id", *_codes_and_values(F.col("subs"), "heading_codes", "heading_values"),
+                        F.lit(True).alias("found")))
+    joined = salted_lookup(fields, headings, ["auth_id"], KEY)
+    differs = F.zip_with("codes", "shown", lambda code, value: F.coalesce(
+        F.get("heading_values", (F.array_position("heading_codes", code) - 1).cast("int")) != value, F.lit(False)))
+    return (joined.groupBy(*KEY, "auth_id")
+            .agg(F.bool_or(F.coalesce("found", F.lit(False))).alias("found"),
+                 F.bool_or(F.coalesce(F.array_contains(differs, True), F.lit(False))).alias("differs"))
+            .filter("NOT found OR differs")
+            .select(*KEY, "auth_id", F.when(F.col("found"), "stale").otherwise("missing").alias("status")))
+
+
+def _codes_and_values(subfields: Column, codes: str, values: str) -> list[Column]:
+    return [F.transform(subfields, lambda s: s["code"]).alias(codes),
+            nfd_keys(F.transform(subfields, lambda s: s["value"])).alias(values)]
+
+
 def _slot(field_pos: Column, sub_pos: Column) -> Column:
     """One integer per (field position, subfield position) of a record."""
     return field_pos.cast("bigint") * F.lit(1 << 24) + sub_pos.cast("bigint")

@@ -135,6 +135,28 @@ def page_coverage(pages: DataFrame) -> DataFrame:
         "complete", F.coalesce(F.col("seen") >= F.col("declared"), F.lit(False)))
 
 
+def search_coverage(pages: DataFrame) -> DataFrame:
+    """Per record type: records seen and declared by its searches, and whether the type is complete.
+
+    A search is complete if its pages hold the greatest total that any of them declares, a type
+    if all its searches are and every page parses. A type without pages has no row.
+    """
+    from shelfsync.sources.marcxml import page_searches
+    searches = page_searches(pages).groupBy("record_type", "search_id").agg(
+        F.sum("n_records").alias("seen"), F.max("total").alias("declared"), F.bool_and("parses").alias("parses"))
+    complete = F.col("parses") & F.coalesce(F.col("seen") >= F.col("declared"), F.lit(False))
+    return searches.groupBy("record_type").agg(
+        F.sum("seen").alias("seen"), F.sum("declared").alias("declared"), F.bool_and(complete).alias("complete"))
+
+
+def gate_creates(creates: DataFrame, pages: DataFrame) -> DataFrame:
+    """Add ``outcome`` to creates: 'hold' while the snapshot of their record type is incomplete,
+    since the record may be published already, else 'create'."""
+    whole = search_coverage(pages).filter("complete").select("record_type", F.lit("create").alias("outcome"))
+    return creates.join(F.broadcast(whole), "record_type", "left").withColumn(
+        "outcome", F.coalesce("outcome", F.lit("hold")))
+
+
 def snapshot_coverage(pages: DataFrame, target: DataFrame, orphans: DataFrame) -> DataFrame:
     """Per collection: the figures of ``page_coverage`` and the number of orphans."""
     orph = orphans.groupBy("record_type").agg(F.count("*").alias("orphans"))

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsync.config import DEFAULT
-from shelfsync.functions.marc import controlfield_value
-from shelfsync.functions.names import last_segment, link_host, percent_decode
+from shelfsync.functions.marc import controlfield_value, values
+from shelfsync.functions.names import clean_filename, last_segment, link_host, percent_decode
 from shelfsync.functions.times import wall_time_to_utc
+from shelfsync.operators import authorities as A
+from shelfsync.operators import files as FL
 from shelfsync.operators import outbox as O
 from shelfsync.operators import target as TG
 from shelfsync.sources import marcxml as MX
@@ -125,18 +127,55 @@ def snapshot_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return TG.snapshot_coverage(t.target_pages(), target_snapshot(t), orphans(t))
 
 
-def file_removal_patches(spark: SparkSession, folder: str) -> DataFrame:
-    """A correction removing each file the public copy holds for a catalogue record."""
-    t = Tables(spark, folder)
-    recs = TG.key_target_records(target_snapshot(t))
-    f = recs.select("record_type", "source_id", F.explode("datafields").alias("f")).filter(F.col("f.tag") == "856")
+def offered_files(copies: DataFrame, datafields: str) -> DataFrame:
+    """Distinct names of the files that each published record offers on the public host,
+    thumbnails left out, beside the other columns of ``copies``."""
+    others = [c for c in copies.columns if c != datafields]
+    f = copies.select(*others, F.explode(datafields).alias("f")).filter(F.col("f.tag") == "856")
     first3 = F.get(F.filter("f.subfields", lambda s: s["code"] == "3"), 0)["value"]
-    u = f.select("record_type", "source_id", first3.alias("three"),
+    u = f.select(*others, first3.alias("three"),
                  F.explode(F.transform(F.filter("f.subfields", lambda s: s["code"] == "u"), lambda s: s["value"])).alias("u"))
     u = u.filter((link_host(F.col("u")) == DEFAULT.target_host) & ~F.coalesce(F.col("three") == "Thumbnail", F.lit(False)))
-    req = u.select("record_type", "source_id", percent_decode(last_segment(F.col("u"))).alias("filename")).distinct()
+    return u.select(*others, percent_decode(last_segment(F.col("u"))).alias("filename")).distinct()
+
+
+def removal_patches(files: DataFrame) -> DataFrame:
+    """A correction that removes each file (record_type, source_id, filename)."""
     prefix = F.when(F.col("record_type") == "bib", F.lit(DEFAULT.bib_prefix)).otherwise(F.lit(DEFAULT.auth_prefix))
-    return req.select("record_type", "source_id", "filename",
-                      F.concat(prefix, F.col("source_id").cast("string")).alias("ident"),
-                      O.file_extension(F.col("filename")).alias("ext"),
-                      F.lit("EXPUNGE").alias("command"), F.lit("correct").alias("mode"))
+    return files.select("record_type", "source_id", "filename",
+                        F.concat(prefix, F.col("source_id").cast("string")).alias("ident"),
+                        O.file_extension(F.col("filename")).alias("ext"),
+                        F.lit("EXPUNGE").alias("command"), F.lit("correct").alias("mode"))
+
+
+def file_removal_patches(spark: SparkSession, folder: str) -> DataFrame:
+    """A correction removing each file the public copy holds for a catalogue record."""
+    recs = TG.key_target_records(target_snapshot(Tables(spark, folder)))
+    return removal_patches(offered_files(recs.select("record_type", "source_id", "datafields"), "datafields"))
+
+
+def surplus_public_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files the public copy offers for a live bib although export would no longer attach them."""
+    t = Tables(spark, folder)
+    bibs = t.bibs()
+    copies = target_copies(t).filter("record_type = 'bib'").join(bibs.select("id"), "id", "left_semi")
+    offered = offered_files(copies.select("id", "target_id", "t_datafields"), "t_datafields")
+    links = bibs.select("id", F.explode(F.concat(values("561", "u"), values("856", "u"))).alias("u"))
+    attached = (FL.attachment_manifest(bibs, t.files(), t.blacklist()).select("id", F.col("name").alias("filename"))
+                .unionByName(links.select("id", clean_filename(last_segment(F.col("u"))).alias("filename"))))
+    embargoed = FL.embargoed_ids(bibs, t.blacklist()).withColumn("embargoed", F.lit(True))
+    return (offered.join(attached, ["id", "filename"], "left_anti").join(embargoed, "id", "left")
+            .select("id", "target_id", "filename", F.coalesce("embargoed", F.lit(False)).alias("embargoed")))
+
+
+def surplus_file_patches(spark: SparkSession, folder: str) -> DataFrame:
+    """A correction removing each file of ``surplus_public_files``."""
+    return removal_patches(surplus_public_files(spark, folder).select(
+        F.lit("bib").alias("record_type"), F.col("id").alias("source_id"), "filename"))
+
+
+def stale_headings(spark: SparkSession, folder: str) -> DataFrame:
+    """Published records that show an old or removed authority heading, which no change of the
+    record itself would bring up again."""
+    t = Tables(spark, folder)
+    return A.stale_headings(target_copies(t).filter("NOT t_deleted"), t.auths())

@@ -224,16 +224,15 @@ def plan_run(t: Tables, keys: DataFrame, limit: int) -> tuple[DataFrame, DataFra
     - records with links whose authority is missing. Such a record is neither created nor
       replaced before its links resolve, but its other fields are corrected, so it can be in
       both frames; its queue row then has no action;
-    - creates of a record type whose snapshot of the public copy lacks records that its pages
-      declare: the record may be published already.
+    - creates that ``target.gate_creates`` holds, as the record may be published already.
     """
     live = t.records().join(keys, KEY, "left_semi")
     waiting = materialize(A.unresolved_counts(live, t.auths()).filter("n_unresolved > 0").select(*KEY))
     acts = actions(t, keys)
-    partial = TG.page_coverage(t.target_pages()).filter("NOT complete").select("record_type")
+    gated = TG.gate_creates(acts.filter("action = 'create'").select(*KEY), t.target_pages())
     whole = materialize(
         acts.filter(F.col("action").isin("create", "replace")).join(waiting, KEY, "left_semi").select(*KEY)
-        .unionByName(acts.filter("action = 'create'").join(partial, "record_type", "left_semi").select(*KEY)).distinct())
+        .unionByName(gated.filter("outcome = 'hold'").select(*KEY)).distinct())
     capped = materialize(O.cap_updates(acts.join(whole, KEY, "left_anti"), limit, queue_on=True))
     over = capped.filter(F.col("outcome") == "queue").select(*KEY, "action", "export_type", "mode")
     held = acts.join(whole, KEY, "left_semi").select(*over.columns)
@@ -293,6 +292,25 @@ def queue_capped_updates(spark: SparkSession, folder: str, queue_folder: str, ve
     return O.write_queue_version(added, queue_folder, version)
 
 
+def gate_creates(spark: SparkSession, folder: str) -> DataFrame:
+    """Records to create, held back while their part of the saved snapshot is incomplete."""
+    t = Tables(spark, folder)
+    creates = TG.reconcile_missing_only(presence(t)).filter("action = 'NEW'").select(*KEY)
+    return TG.gate_creates(creates, t.target_pages())
+
+
+def held_collections(spark: SparkSession, folder: str) -> DataFrame:
+    """Records seen and declared of each collection whose creates are held back."""
+    return TG.search_coverage(Tables(spark, folder).target_pages()).filter("NOT complete").drop("complete")
+
+
+def queue_held_creates(spark: SparkSession, folder: str, queue_folder: str, version: str) -> str:
+    """Write the next queue version with the creates that ``gate_creates`` holds back."""
+    held = gate_creates(spark, folder).filter("outcome = 'hold'")
+    added = O.backlog_add(Tables(spark, folder).queue(), O.queue_entries(held, P.SYNC_JOB, P.RUN_START))
+    return O.write_queue_version(added, queue_folder, version)
+
+
 def submission_outbox(spark: SparkSession, folder: str) -> DataFrame:
     """Create and delete actions as submission rows of the run."""
     t = Tables(spark, folder)

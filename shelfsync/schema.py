@@ -85,6 +85,11 @@ MARCXML_PAGE_DDL = (
     "datafield: array<struct<_tag:string,_ind1:string,_ind2:string,"
     "subfield:array<struct<_code:string,_VALUE:string>>>>>>>"
 )
+# What tells whether saved pages are complete; a page that does not parse fills _corrupt_record.
+MARCXML_SUMMARY_DDL = (
+    "search_id string, total string, collection struct<record: array<struct<"
+    "controlfield: array<struct<_tag:string,_VALUE:string>>>>>, _corrupt_record string"
+)
 MARCXML_COLLECTION_DDL = (
     "record: array<struct<"
     "controlfield: array<struct<_tag:string,_VALUE:string>>, "

@@ -58,6 +58,16 @@ def page_summary(pages: DataFrame) -> DataFrame:
                          F.coalesce(F.size(F.col("r.collection.record")), F.lit(0)).alias("n_records"))
 
 
+def page_searches(pages: DataFrame) -> DataFrame:
+    """Per saved page: record_type, search_id, declared total, records, and whether it parses."""
+    page = F.from_xml("xml", S.MARCXML_SUMMARY_DDL, XML_OPTIONS)
+    parsed = pages.select(F.col("collection").alias("record_type"), "xml", page.alias("r"))
+    whole = F.col("xml").isNotNull() & F.col("r._corrupt_record").isNull()
+    return parsed.select("record_type", "r.search_id", F.col("r.total").try_cast("bigint").alias("total"),
+                         F.when(whole, F.coalesce(F.size("r.collection.record"), F.lit(0))).otherwise(0).alias("n_records"),
+                         whole.alias("parses"))
+
+
 def _cf001() -> str:
     return "get(filter(controlfields, c -> c.tag = '001'), 0).value"
 

@@ -59,5 +59,5 @@ def test_plan_shape(spark, data_root, module, name, fn):
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
     assert not unpartitioned_windows(plan), "window over the whole table"
-    python = re.findall(r"(ArrowEvalPython|BatchEvalPython|MapInPandas|FlatMapGroupsInPandas)[^\n]*", plan)
+    python = re.findall(r"(?:ArrowEvalPython|BatchEvalPython|MapInPandas|FlatMapGroupsInPandas)[^\n]*", plan)
     assert all("nfd" in p for p in python), python
