@@ -1,4 +1,4 @@
-"""LM scoring: a backoff automaton of word pairs over a whole-vocabulary unigram model."""
+"""LM scoring: a backoff automaton of all word pairs over a whole-vocabulary unigram model."""
 
 from __future__ import annotations
 
@@ -10,15 +10,26 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfsync.llm.tokens import VISIBLE, word_hashes
+from shelfsync.llm.joins import spread_join
+from shelfsync.llm.tokens import VISIBLE, mix, word_hashes
 from shelfsync.session import materialize
 
-# A word is a state of the automaton if it makes up more than 2**-17 of all training tokens, and
-# a pair of states is an arc if it does more than 2**-20: at most as many can. So the automaton
-# fits in every task. All other words keep their exact counts, in a table.
-STATE_BITS, ARC_BITS = 17, 20
 DISCOUNT = 0.75
+# Tokens are dealt into parts by their word, so that a part knows all that stands before it. Words
+# above 2**-17 of all training tokens are dealt by pair instead: at most as many can be, so their
+# counts fit in every task.
+COMMON_BITS = 17
+PART_BITS, LEAST_PARTS = 21, 16  # about 2**21 tokens a part
+SLICE_TEXTS = 4096  # twice this number fits in 16 bits
 _END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text among the word hashes
+_START = np.int64(0x14057B7EF767814F)  # stands before a text's first word
+_ABOUT = "doc_id array<long>, held_out array<boolean>, n_tokens array<long>"
+_WORDS = "word array<long>, followers array<long>, share array<double>"
+_DEALT = f"part long, slice long, tokens long, text binary, before binary, word binary, {_ABOUT}"
+_SCORED = ("slice long, text array<short>, unknown array<int>, base array<double>, gain array<double>, "
+           f"new_text array<short>, new_before array<long>, {_ABOUT}, {_WORDS}")
+_ADDED = ("slice long, n_known array<long>, base_score array<double>, gain array<double>, "
+          f"new_text array<short>, new_before array<long>, {_ABOUT}, {_WORDS}")
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -26,9 +37,10 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     ``docs`` has doc_id and text. A text's tokens are its words, split at ASCII white space with
     A-Z lower-cased, and one end. A token seen c times among the N training tokens, of which V
-    are distinct, has the unigram probability (c + 0.5) / (N + 0.5 (V + 1)). The model gives a
-    frequent pair of words its discounted share of its first word, and backs off to the unigrams
-    elsewhere, weighted so that the probabilities after each word sum to one.
+    are distinct, has the unigram probability (c + 0.5) / (N + 0.5 (V + 1)). The model gives each
+    pair of words seen in training its discounted share of its first word, and backs off to the
+    unigrams elsewhere, weighted so that the probabilities after each word sum to one. After a
+    word not seen in training the unigrams hold.
 
     Returns for each row doc_id, held_out, n_tokens, n_known (tokens with c > 0), train_tokens
     (N), base_score and score: the log10 probabilities of the text by unigrams and by the model.
@@ -36,39 +48,28 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     no training text every token has probability 1.
     """
     docs = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
-    training = docs.where("NOT held_out").select("text")
-    counts = materialize(training.mapInArrow(_count_words, "word long, n long")
+    counts = materialize(docs.where("NOT held_out").select("text").mapInArrow(_count_words, "word long, n long")
                          .groupBy("word").agg(F.sum("n").alias("n")))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     scale = float(total + 0.5 * (distinct + 1))
-    is_state = F.col("n") * (1 << STATE_BITS) > total
-    states = np.array(counts.where(is_state).sort("word").collect(), np.int64).reshape(-1, 2)
-    arcs = np.array(training.mapInArrow(_pair_counter(states[:, 0]), "pair long, n long")
-                    .groupBy("pair").agg(F.sum("n").alias("n"))
-                    .where(F.col("n") > 1).where(F.col("n") * (1 << ARC_BITS) > total).collect(), np.int64)
-    walked = materialize(docs.mapInArrow(
-        _walker(states, *_weights(states[:, 1], arcs.reshape(-1, 2), scale), scale),
-        "row long, doc_id long, held_out boolean, n_tokens long, n_states long, base double, gain double, "
-        "rare array<long>"))
-    rare = (walked.select("row", F.explode("rare").alias("word"))
-            .join(counts.where(~is_state), "word", "left")
-            .groupBy("row").agg(F.count("n").alias("known"),
-                                F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / scale)).alias("rare_base")))
-    base = F.col("base") + F.coalesce("rare_base", F.lit(0.0))
-    return walked.drop("rare").join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_states") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("gain")).alias("score"))
-
-
-def _weights(counts: np.ndarray, arcs: np.ndarray, scale: float) -> tuple[dict[int, float], np.ndarray]:
-    """Log weights, beside the unigram's, of the arcs between states and of each state's failure arc."""
-    first, second = arcs[:, 0] >> STATE_BITS, arcs[:, 0] & ((1 << STATE_BITS) - 1)
-    unigram = (counts + 0.5) / scale
-    pair = (arcs[:, 1] - DISCOUNT) / counts[first]
-    left = 1 - np.bincount(first, pair, len(counts))
-    open_ = 1 - np.bincount(first, unigram[second], len(counts))
-    failure = np.log10(np.maximum(left, 1e-12) / np.maximum(open_, 1e-12))
-    return dict(zip(arcs[:, 0].tolist(), np.log10(pair / unigram[second]).tolist())), failure
+    common = np.array(counts.where(F.col("n") * (1 << COMMON_BITS) > total).sort("word").collect(), np.int64).reshape(-1, 2)
+    parts = (total >> PART_BITS) + LEAST_PARTS
+    scored = materialize(docs.mapInArrow(_dealer(common[:, 0], parts), _DEALT)
+                         .groupBy("part").applyInArrow(_scorer(common, scale), _SCORED)
+                         .groupBy("slice").applyInArrow(_add_up, _ADDED))
+    failure = F.log10(DISCOUNT * F.sum("followers") / F.greatest(1 - F.sum("share"), F.lit(1e-12)))
+    failures = materialize(scored.where("slice < 0")
+                           .select(F.inline(F.arrays_zip("word", "followers", "share")))
+                           .groupBy("word").agg(failure.alias("failure"), F.sum("followers").alias("followers")))
+    new = (scored.where("slice >= 0").select("slice", F.inline(F.arrays_zip("new_text", "new_before")))
+           .select((F.col("slice") + F.col("new_text")).alias("row"), F.col("new_before").alias("word")))
+    backed_off = spread_join(new, failures, ["word"], "followers", ["row"]).groupBy("row").agg(F.sum("failure").alias("failure"))
+    each = ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "gain"]
+    texts = (scored.where("slice >= 0").select("slice", F.posexplode(F.arrays_zip(*each)).alias("at", "text"))
+             .select((F.col("slice") + F.col("at")).alias("row"), "text.*"))
+    return texts.join(backed_off, "row", "left").select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score",
+        (F.col("base_score") + F.col("gain") + F.coalesce("failure", F.lit(0.0))).alias("score"))
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -87,51 +88,126 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _counted(_tokens(batch.column("text"))[0], "word")
 
 
-def _state_of(words: np.ndarray, states: np.ndarray) -> np.ndarray:
-    """The place of each word among the sorted states; -1 for all others."""
-    if not len(states):
+def _place_of(words: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The place of each word among the sorted common ones; -1 for all others."""
+    if not len(common):
         return np.full(len(words), -1)
-    at = np.minimum(np.searchsorted(states, words), len(states) - 1)
-    return np.where(states[at] == words, at, -1)
+    at = np.minimum(np.searchsorted(common, words), len(common) - 1)
+    return np.where(common[at] == words, at, -1)
 
 
-def _pair_counter(states: np.ndarray) -> Callable:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, bounds = _tokens(batch.column("text"))
-            at = _state_of(words, states)
-            follows = (at[:-1] >= 0) & (at[1:] >= 0)
-            follows[bounds[1:-1] - 1] = False  # from one text's end to the next text
-            yield _counted((at[:-1][follows] << STATE_BITS) | at[1:][follows], "pair")
-    return count
+def _pairs(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix(before.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + words.view(np.uint64))
 
 
-def _walker(states: np.ndarray, arcs: dict[int, float], failure: np.ndarray, scale: float) -> Callable:
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unigram, back = np.log10((states[:, 1] + 0.5) / scale), failure.tolist()
+def _dealer(common: np.ndarray, parts: int) -> Callable:
+    """Deal the tokens of each slice of texts, with the word before each, into parts."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            words, bounds = _tokens(batch.column("text"))
-            at = _state_of(words, states[:, 0])
-            texts = [slice(a, b) for a, b in zip(bounds, bounds[1:])]
-            known = [at[text][at[text] >= 0] for text in texts]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(row, row + len(batch))), batch.column("doc_id").cast(pa.int64()),
-                 batch.column("held_out"), pa.array(np.diff(bounds)), pa.array([len(k) for k in known], pa.int64()),
-                 pa.array([float(unigram[k].sum()) for k in known], pa.float64()),
-                 pa.array([_gain(at[text].tolist(), arcs, back) for text in texts], pa.float64()),
-                 pa.array([words[text][at[text] < 0] for text in texts], pa.list_(pa.int64()))],
-                ["row", "doc_id", "held_out", "n_tokens", "n_states", "base", "gain", "rare"])
-            row += len(batch)
-    return walk
-
-
-def _gain(words: list[int], arcs: dict[int, float], failure: list[float]) -> float:
-    """Walk the automaton over a text: log10 of what its pairs add to the unigram probability."""
-    state, gained = -1, 0.0
-    for word in words:
-        if state >= 0:
-            weight = arcs.get(state << STATE_BITS | word) if word >= 0 else None
-            gained += failure[state] if weight is None else weight
-        state = word
-    return gained
+            for at in range(0, len(batch), SLICE_TEXTS):
+                texts = batch.slice(at, SLICE_TEXTS)
+                yield dealt(texts, row)
+                row += len(texts)
+
+    def dealt(texts: pa.RecordBatch, row: int) -> pa.RecordBatch:
+        words, bounds = _tokens(texts.column("text"))
+        before = np.roll(words, 1)
+        before[bounds[:-1]] = _START
+        pairs = _pairs(before, words)
+        part = np.where(_place_of(words, common) >= 0, pairs, words.view(np.uint64)) % np.uint64(parts)
+        # Equal pairs come together, which compresses well.
+        width = np.uint64(int(parts).bit_length())
+        near = (words.view(np.uint64) >> np.uint64(32) << np.uint64(32)) | (pairs >> np.uint64(32))
+        order = np.argsort((part << (np.uint64(64) - width)) | (near >> width))
+        held_out = texts.column("held_out").to_numpy(zero_copy_only=False)
+        text = np.repeat((np.arange(len(texts)) * 2 + held_out).astype(np.uint16), np.diff(bounds))
+        found, first = np.unique(part[order], return_index=True)
+        cuts = [slice(a, b) for a, b in zip(first, [*first[1:], len(words)])]
+        rest = [None] * (len(found) - 1)  # the first part brings what is known of the texts
+        return pa.RecordBatch.from_arrays(
+            [pa.array(found.astype(np.int64)), pa.array([row] * len(found), pa.int64()),
+             pa.array([cut.stop - cut.start for cut in cuts], pa.int64()),
+             *(pa.array([pa.compress(values[cut].tobytes(), "zstd", asbytes=True) for cut in cuts], pa.binary())
+               for values in (text[order], before[order], words[order])),
+             pa.array([texts.column("doc_id").to_pylist(), *rest], pa.list_(pa.int64())),
+             pa.array([held_out, *rest], pa.list_(pa.bool_())), pa.array([np.diff(bounds), *rest], pa.list_(pa.int64()))],
+            ["part", "slice", "tokens", "text", "before", "word", "doc_id", "held_out", "n_tokens"])
+    return deal
+
+
+def _unpacked(part: pa.Table, name: str, kind: type) -> np.ndarray:
+    sizes = part.column("tokens").to_numpy() * np.dtype(kind).itemsize
+    return np.frombuffer(b"".join(pa.decompress(packed.as_buffer(), int(size), "zstd", asbytes=True)
+                                  for packed, size in zip(part.column(name), sizes)), kind)
+
+
+def _scorer(common: np.ndarray, scale: float) -> Callable:
+    """Count a part's words and pairs, and add up for each text what they give.
+
+    A pair seen n times after a word seen c times has the log probability log(n - DISCOUNT) -
+    log(c). The failure arc of that word holds the same - log(c), so each word gives it where it
+    stands itself. What else a failure arc weighs is known only from all parts: for that, the
+    words before new pairs are listed, and the last row, with a slice below 0, has each word's followers.
+    """
+    def score(part: pa.Table) -> pa.Table:
+        ends = np.cumsum(part.column("tokens").to_numpy())
+        text, before, words = (_unpacked(part, *of) for of in (("text", np.uint16), ("before", np.int64), ("word", np.int64)))
+        trained, text = (text & 1) == 0, text >> 1
+        found, of_word = np.unique(words, return_inverse=True)
+        counts, place = np.bincount(of_word, trained), _place_of(found, common[:, 0])
+        counts[place >= 0] = common[place[place >= 0], 1]
+        unigram = np.log10((counts + 0.5) / scale)
+        _, first, of_pair = np.unique(_pairs(before, words), return_index=True, return_inverse=True)
+        seen = np.bincount(of_pair, trained)
+
+        unknown, base = counts[of_word] == 0, unigram[of_word]
+        leaves = np.where((found != _END.view(np.int64)) & (counts > 0), -np.log10(np.maximum(counts, 1)), 0.0)
+        follows, n = before != _START, seen[of_pair]
+        gain = leaves[of_word] + np.where(follows & (n > 0), np.log10(np.maximum(n - DISCOUNT, 0.25)) - base, 0.0)
+        new = follows & (n == 0)
+
+        rows = []
+        for at, (start, end) in enumerate(zip([0, *ends[:-1]], ends)):
+            own = slice(start, end)
+            here = np.flatnonzero(np.bincount(text[own]))
+            listed = start + np.flatnonzero(new[own])
+            listed = listed[np.argsort(before[listed])]  # equal words come together, which compresses well
+            rows.append({"text": here, "new_text": text[listed], "new_before": before[listed],
+                         "unknown": np.bincount(text[own], unknown[own])[here].astype(np.int64),
+                         "base": np.bincount(text[own], base[own])[here], "gain": np.bincount(text[own], gain[own])[here]})
+        arcs = first[(seen > 0) & follows[first]]
+        states, of_state = np.unique(before[arcs], return_inverse=True)
+        rows.append({"word": states, "followers": np.bincount(of_state, minlength=len(states)),
+                     "share": np.bincount(of_state, 10 ** base[arcs], len(states))})
+        last = {"slice": -1 - part.column("part")[0].as_py()}
+        brought = {name: pa.concat_arrays([*part.column(name).chunks, pa.array([last.get(name)], part.column(name).type)])
+                   for name in ("slice", "doc_id", "held_out", "n_tokens")}
+        return _table(_SCORED, brought, rows)
+    return score
+
+
+def _table(schema: str, columns: dict[str, pa.Array], rows: list[dict[str, np.ndarray]]) -> pa.Table:
+    """A table of the given columns, and of lists from the rows for all others."""
+    kinds = {"short": pa.int16(), "int": pa.int32(), "long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_()}
+    fields = [field.split() for field in schema.split(", ")]
+    return pa.table({name: columns[name] if name in columns else pa.array(
+        [row.get(name) for row in rows], pa.list_(kinds[kind[6:-1]])) for name, kind in fields})
+
+
+def _add_up(scored: pa.Table) -> pa.Table:
+    """One row for each slice, with lists of what all parts give for its texts."""
+    def joined(name: str) -> np.ndarray:
+        return scored.column(name).combine_chunks().flatten().to_numpy(zero_copy_only=False)
+
+    kept = {name: scored.column(name).drop_null().combine_chunks() for name in ("doc_id", "held_out", "n_tokens")}
+    if scored.column("slice")[0].as_py() < 0:
+        names = [field.split()[0] for field in _WORDS.split(", ")]
+        return _table(_ADDED, {name: scored.column(name) for name in ["slice", *names]}, [{}])
+    new_before = joined("new_before")
+    order = np.argsort(new_before)
+    text, sizes = joined("text"), kept["n_tokens"].flatten().to_numpy()
+    unknown, base, gain = (np.bincount(text, joined(name), len(sizes)) for name in ("unknown", "base", "gain"))
+    return _table(_ADDED, {"slice": scored.column("slice").slice(0, 1), **kept}, [{
+        "n_known": sizes - unknown.astype(np.int64), "base_score": base, "gain": gain,
+        "new_text": joined("new_text")[order], "new_before": new_before[order]}])

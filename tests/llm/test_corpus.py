@@ -10,6 +10,7 @@ import math
 import os
 import random
 import re
+from collections import Counter
 
 import pytest
 import tiktoken
@@ -150,6 +151,28 @@ def test_likelihood_of_known_and_new_texts(spark):
     assert got[1].score > got[1].base_score  # "a b" is a frequent pair
 
 
+def test_likelihood_counts_every_pair(spark):
+    texts = [prose(i, 30) + f" own{i % 9} own{i % 7}" for i in range(60)] + [*ODD, "never seen", "kan never kan"]
+    docs = table(spark, texts)
+    tokens = [[*re.findall(r"[^\x20\x09-\x0D]+", (t or "").replace("T", "t")), "\n"] for t in texts]
+    trained = [tokens[i] for i in range(len(texts) - 1) if i % 5] + [["no", "id", "\n"]]
+    words = Counter(w for text in trained for w in text)
+    pairs = Counter(pair for text in trained for pair in zip(text, text[1:]))
+    chance = {w: (words[w] + 0.5) / (words.total() + 0.5 * (len(words) + 1)) for text in [*tokens, *trained] for w in text}
+
+    def after(a, b):
+        if pairs[a, b]:
+            return (pairs[a, b] - 0.75) / words[a]
+        followers = [w for first, w in pairs if first == a]
+        return chance[b] * (0.75 * len(followers) / words[a] / (1 - sum(chance[w] for w in followers)) if followers else 1)
+
+    held_out = (F.col("doc_id") % 5 == 0) | (F.col("doc_id") == len(texts) - 1)
+    for row in score_texts(docs, held_out).where("doc_id IS NOT NULL").collect():
+        own = tokens[row.doc_id]
+        assert (row.n_tokens, row.n_known) == (len(own), sum(words[w] > 0 for w in own))
+        assert row.score == pytest.approx(math.log10(chance[own[0]]) + sum(math.log10(after(*p)) for p in zip(own, own[1:])))
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     chosen, texts = random.Random(7), []
     for group in range(12):
