@@ -78,10 +78,10 @@ def test_secrets_and_their_places(spark):
 
 def test_personal_data_and_its_places(spark):
     texts = ["a@b.co.x@d.com_foo@x.org", "1.2.3.4.5 300.1.2.3 1.2.3.256", "4111 1111-11111111 4111111111111112",
-             "é +1 (988) 555-1234. +12", "a" * 50_000, "9" * 50_000, *ODD]
+             "é +1 (988) 555-1234. +12", "10.0.0.1 0.0.0.0 010.00.256.1", "a" * 50_000, "9" * 50_000, *ODD]
     got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.personal] for r in find_personal_data(table(spark, texts)).collect()}
     assert got == {None: [], 0: [("email", 0, 8), ("email", 9, 24)], 1: [("ip", 0, 7)], 2: [], 3: [("phone", 2, 19)],
-                   **{i: [] for i in range(4, len(texts))}}
+                   4: [("ip", 0, 8), ("ip", 9, 16)], **{i: [] for i in range(5, len(texts))}}
 
 
 def test_context_shows_further_identifiers(spark):
