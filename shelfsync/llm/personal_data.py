@@ -23,7 +23,8 @@ _PATTERNS = {
 }
 _HINTS = {"email": "@", "phone": "+"}
 _PART = r"(?:0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]?)|0++)"
-_NUMBERED = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+# Each known format has a digit or an @, and so has every word with the shape of one that overlaps it.
+_INSTANCE = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
 ROUNDS = 3
 
 
@@ -35,7 +36,7 @@ def find_personal_data(docs: DataFrame, min_score: float = 0.8, min_known: int =
     parts are at most 255, cards have 12 to 19 digits that pass the Luhn check, phone numbers 9
     to 15; other matches are dropped and not tried again.
 
-    Words with digits are instances; the two words before one, with its shape, are its pattern.
+    Words with a digit or an @ are instances; the two words before one, with its shape, are its pattern.
     Instances that overlap a known format are seeds. In rounds, a pattern's score is the mean
     score of its instances, and an unknown instance's that of its patterns. The unknown
     instances of patterns with at least ``min_score`` and ``min_known`` different seeds are
@@ -74,10 +75,10 @@ def _valid(kind: str, match: Column) -> Column:
 
 def _discovered(docs: DataFrame, row: Column, min_score: float, min_known: int) -> DataFrame:
     """Per row hash the instances of trusted patterns that no known format covers."""
-    numbered = docs.where(F.col("text").rlike("[0-9]")).select(
+    marked = docs.where(F.col("text").rlike("[0-9@]")).select(
         row.alias("_row"), "text", _known().alias("known"),
-        find_spans(F.col("text"), _NUMBERED, "context", len(BASE_KINDS)).alias("numbered"))
-    mentions = numbered.select("_row", "text", "known", F.explode("numbered").alias("span"))
+        find_spans(F.col("text"), _INSTANCE, "context", len(BASE_KINDS)).alias("instances"))
+    mentions = marked.select("_row", "text", "known", F.explode("instances").alias("span"))
     before = F.substring("text", F.greatest(F.col("span.start") - 79, F.lit(1)), F.least("span.start", F.lit(80)))
     shape = F.regexp_replace(F.regexp_replace("span.found", r"\p{L}+", "a"), "[0-9]+", "9")
     mentions = materialize(mentions.select(

@@ -93,6 +93,14 @@ def test_context_shows_further_identifiers(spark):
     assert got[10] == ["context"] and got[11] == []
 
 
+def test_context_shows_addresses_without_digits(spark):
+    # Made-up addresses; the last one's domain has a letter that the known format lacks.
+    names = ["ann", "bob", "cleo", "dan", "eve", "finn", "gus", "jane"]
+    texts = [f"please write to {name}@{'mäil' if name == 'jane' else 'mail'}.example today" for name in names]
+    got = {r.doc_id: [s.kind for s in r.personal] for r in find_personal_data(table(spark, texts)).collect()}
+    assert got == {None: [], **{i: ["email"] for i in range(7)}, 7: ["context"]}
+
+
 def test_quality_counts(spark):
     texts = [*ODD, prose(2, 80), "a b c d a b c\n# $x\na b c d a b c", prose(3, 300) + "\nsame line\nsame line"]
     for row in judge_quality(table(spark, texts)).collect():
