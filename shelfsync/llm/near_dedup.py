@@ -42,9 +42,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     and pairs already joined by verified links are skipped. So a bucket gives fewer links than
     it has members, and no link between groups is lost but by the bands' own chance.
     """
+    return _grouped(docs, shingle_words, percent).drop("_row")
+
+
+def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The groups, with a hash of each row's id and text."""
     docs = docs.select("doc_id", "text")
-    sketches = materialize(docs.mapInArrow(
-        _sketcher(shingle_words), "doc_id long, n_shingles long, node long, bands array<long>"))
+    sketches = materialize(docs.withColumn("_row", F.xxhash64("doc_id", "text")).mapInArrow(
+        _sketcher(shingle_words), "_row long, doc_id long, n_shingles long, node long, bands array<long>"))
     classes = materialize(sketches.where("node IS NOT NULL").groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.max("n_shingles").alias("size"),
         F.first("bands").alias("bands")))
@@ -56,7 +61,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
                           .select("node", "component_id", "copies"))
     told = spread_join(sketches.where("node IS NOT NULL").drop("bands"), of_node, ["node"], "copies", ["doc_id"])
     alone = sketches.where("node IS NULL").withColumn("component_id", F.col("doc_id"))
-    columns = ["doc_id", "n_shingles", "component_id"]
+    columns = ["_row", "doc_id", "n_shingles", "component_id"]
     return (told.select(*columns).union(alone.select(*columns))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
@@ -64,12 +69,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Keep the document with the smallest id of each group, with all its columns.
 
-    Rows that repeat both id and text stay once. Rows without an id stay.
+    Rows that repeat both id and text stay once. Rows without an id stay. Of different texts with
+    the same id, each is judged by its own group.
     """
-    groups = materialize(near_duplicate_groups(docs, shingle_words, percent))
-    repeated = groups.where("kept").groupBy("doc_id").count().where("count > 1")
-    return without_ids(docs, groups.where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct(),
-                       repeated.select("doc_id"), "doc_id")
+    groups = materialize(_grouped(docs, shingle_words, percent))
+    repeated = groups.where("kept").groupBy("_row").count().where("count > 1")
+    return without_ids(docs.withColumn("_row", F.xxhash64("doc_id", "text")),
+                       groups.where("NOT kept AND doc_id IS NOT NULL").select("_row").distinct(),
+                       repeated.select("_row"), "_row").drop("_row")
 
 
 def _verified_links(docs: DataFrame, classes: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -116,10 +123,10 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
     return (minima >> np.uint64(32)).astype(np.uint32)
 
 
-def _texts(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+def _texts(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     for batch in batches:
         hashes, bounds = word_hashes(batch.column("text"), VISIBLE)
-        yield batch.column("doc_id"), [_shingles(hashes[a:b], shingle_words) for a, b in zip(bounds, bounds[1:])]
+        yield batch, [_shingles(hashes[a:b], shingle_words) for a, b in zip(bounds, bounds[1:])]
 
 
 def _node(shingles: np.ndarray) -> int:
@@ -128,7 +135,7 @@ def _node(shingles: np.ndarray) -> int:
 
 def _sketcher(shingle_words: int) -> Callable:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, sets in _texts(batches, shingle_words):
+        for batch, sets in _texts(batches, shingle_words):
             bands = []
             for shingles in sets:
                 rows = _signature(shingles >> np.uint64(16)).astype(np.uint64).reshape(BANDS, BAND_ROWS)
@@ -137,9 +144,9 @@ def _sketcher(shingle_words: int) -> Callable:
                     key = mix(key) + rows[:, at]
                 bands.append(mix(key).view(np.int64) if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
-                [ids.cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                [batch.column("_row"), batch.column("doc_id").cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([_node(s) if len(s) else None for s in sets], pa.int64()),
-                 pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "node", "bands"])
+                 pa.array(bands, pa.list_(pa.int64()))], ["_row", "doc_id", "n_shingles", "node", "bands"])
     return sketch
 
 

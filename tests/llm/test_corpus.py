@@ -205,6 +205,12 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert sorted(r.doc_id for r in kept if r.doc_id is not None) == sorted(set(root))
 
 
+def test_texts_with_the_same_id_are_judged_apart(spark):
+    rows = [(1, prose(1, 60)), (2, prose(1, 60)), (2, prose(2, 60)), (3, prose(2, 60)), (3, prose(3, 60))]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [rows[0], rows[2], rows[4]]
+
+
 def test_components_of_paths_and_stars(spark):
     links = [(i, i + 1) for i in range(0, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (3, 2)]
     got = {tuple(r) for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
