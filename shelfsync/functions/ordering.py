@@ -2,27 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfsync.session import materialize
 
-def ordinal_rank(df: DataFrame, group_cols: list[str], order_cols: list[str], name: str = "rank",
+_ROW_BITS = 33  # of a number by monotonically_increasing_id: the row's place in its partition
+
+
+def ordinal_rank(df: DataFrame, group_cols: list[str], order_cols: list[str | Column], name: str = "rank",
                  num_partitions: int | None = None) -> DataFrame:
     """1-based position of each row within its group, in ``order_cols`` order.
 
     A window partitioned by the group would send a whole group (e.g. every pending bib)
-    to one task. Instead rows are range-partitioned on (group, order), numbered inside each
-    range partition, and offset by the row counts of the earlier ranges of the same group;
-    only the per-partition counts (one row per partition and group) are aggregated.
-    ``order_cols`` must make the order total (end with a unique key).
+    to one task. Instead rows are range-partitioned and sorted by (group, order), numbered, and
+    stored with their numbers: all later steps read the same borders, whatever is computed again.
+    A row's rank is its place in its own range plus the group's rows in earlier ranges, of which
+    there is one count per range and group. ``order_cols`` must make the order total (end with a
+    unique key), and ``group_cols`` must not be null.
     """
-    keys = group_cols + order_cols
+    keys = [*group_cols, *order_cols]
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", *group_cols).orderBy(*order_cols)))
-    counts = ranged.groupBy("_pid", *group_cols).agg(F.count("*").alias("_n"))
-    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    return (local.join(offsets, ["_pid", *group_cols])
-            .withColumn(name, (F.col("_local") + F.col("_offset")).cast("bigint"))
-            .drop("_pid", "_local", "_offset"))
+    stored = materialize(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+                         .withColumn("_at", F.monotonically_increasing_id())
+                         .withColumn("_range", F.shiftright("_at", _ROW_BITS)))
+    earlier = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (stored.groupBy("_range", *group_cols).agg(F.count("*").alias("_n"), F.min("_at").alias("_first"))
+               .select("_range", *group_cols, (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1)
+                       .alias("_offset")))
+    return (stored.join(offsets, ["_range", *group_cols])
+            .withColumn(name, (F.col("_at") + F.col("_offset")).cast("bigint"))
+            .drop("_range", "_at", "_offset"))
