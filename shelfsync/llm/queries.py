@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,13 +11,16 @@ from pyspark.sql import functions as F
 
 from shelfsync.llm.byte_pairs import decode, encode
 from shelfsync.llm.decontaminate import mark_benchmark_text
+from shelfsync.llm.filter_audit import audit_filters
 from shelfsync.llm.language_model import score_texts
 from shelfsync.llm.line_dedup import drop_repeated_lines
+from shelfsync.llm.mixing import plan_mix
 from shelfsync.llm.near_dedup import near_duplicate_groups
 from shelfsync.llm.personal_data import BASE_KINDS, find_personal_data
 from shelfsync.llm.quality import judge_quality
 from shelfsync.llm.secret_scan import BASE_RULES, scan_secrets
-from shelfsync.llm.spans import listed
+from shelfsync.llm.spans import let, listed
+from shelfsync.llm.text import words
 from shelfsync.llm.toxicity import score_toxicity
 
 
@@ -95,3 +99,22 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log probability, by a model of four fifths of the documents."""
     return score_texts(_documents(spark, folder), _fold(5))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove, by source, at each step of all their orders: short texts (A), few
+    distinct words (B), many capitals (C), symbols (D) and repeated texts (E)."""
+    found = words(F.col("text"))
+    counts = let(found, lambda own: F.struct(
+        F.size(own).alias("n"), F.size(F.array_distinct(F.transform(own, lambda word: F.xxhash64(word)))).alias("distinct")))
+    capitals = F.char_length("text") - F.char_length(F.translate("text", string.ascii_uppercase, ""))
+    conditions = {"A": F.size(found) < 200, "B": let(counts, lambda own: 100 * own["distinct"] < 50 * own["n"]),
+                  "C": 100 * capitals > 2 * F.char_length("text"), "D": F.col("text").rlike("[#$%&*|]")}
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality", "toxic")
+    return audit_filters(_documents(spark, folder, "source"), labels, conditions, repeated="E")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's words, its source's words and target, and the words that the mix takes of it."""
+    return plan_mix(_documents(spark, folder, "source")).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))

@@ -19,3 +19,10 @@ def ascii_lower(text: Column) -> Column:
 def fingerprint(*columns: str) -> list[Column]:
     """Two 64-bit hashes that together name a row by its content; nulls count as values."""
     return [F.xxhash64(*columns), F.xxhash64(F.lit(1), *columns)]
+
+
+def words(text: Column) -> Column:
+    """The words of a text, split at ASCII white space; none for null."""
+    trimmed = F.trim(text, F.lit(WHITE_SPACE))
+    spaces = "[" + "".join(f"\\x{ord(c):02x}" for c in WHITE_SPACE) + "]+"
+    return F.when(F.coalesce(trimmed, F.lit("")) == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, spaces, -1))
