@@ -56,7 +56,7 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
                .withColumn("fault", F.when(blank, "blank").when(F.row_number().over(same) > 1, "duplicate")
                            .when(~last.isin(*".!?"), "truncated"))
                .sortWithinPartitions("conv_id", F.asc_nulls_first("turn"), "role", "text"))
-    given = [field for field in ordered.schema if field.name != "fault"]
+    given = [StructField(field.name, field.dataType) for field in ordered.schema if field.name != "fault"]  # null if inserted
     return ordered.mapInArrow(_repair, StructType([*given, *StructType.fromDDL(_ADDED)]))
 
 

@@ -171,3 +171,5 @@ def test_gaps_repeats_and_missing_turns(spark):
     # Turn 5 has two rows, read by role: the repeated question comes last there.
     assert got == {1: (2, 1, 0, 4, "KKKD"), 2: (0, 0, 0, 3, "KI"), None: (0, 0, 0, 4, "D")}
     assert repair_report(repair_conversations(spark.createDataFrame([], _CONV))).collect() == []
+    never_null = spark.createDataFrame([(1, 1, "Hm.")], "conv_id long, turn long, text string").withColumn("role", F.lit("user"))
+    assert [tuple(r)[-3:-1] for r in repair_conversations(never_null).collect()] == [("K", "user"), ("I", "assistant")]
