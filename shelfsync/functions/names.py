@@ -19,14 +19,9 @@ def clean_filename(name: Column) -> Column:
     return F.translate(joined, " [];", "_^^!")
 
 
-def name_base(name: Column) -> Column:
-    """A cleaned name without its last '.'-segment (the extension)."""
-    parts = F.split(name, r"\.", -1)
-    return F.array_join(F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))), "")
-
-
-def name_ext(name: Column) -> Column:
-    return F.element_at(F.split(name, r"\.", -1), -1)
+def numbered_name(name: Column, number: Column) -> Column:
+    """The name with ``_<number>`` before its last dot, or at its end if it has none."""
+    return F.regexp_replace(name, F.lit(r"(?s)^(.*?)((?:\.[^.]*)?)$"), F.concat(F.lit("$1_"), number.cast("string"), F.lit("$2")))
 
 
 def symbol_file_name(symbols: Column, lang: Column) -> Column:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from shelfsync.config import DEFAULT, SiteConfig
 from shelfsync.functions.marc import datafield, subfield, values, values_multi
 from shelfsync.session import salted_lookup
-from shelfsync.functions.names import (clean_filename, last_segment, name_base, name_ext, rebuild_file_url,
-                                       link_host, symbol_file_name, url_path)
+from shelfsync.functions.names import (clean_filename, last_segment, link_host, numbered_name, rebuild_file_url,
+                                       symbol_file_name, url_path)
 
 FILE_COLS = ["file_id", "uri", "size", "timestamp", "filename", "languages"]
 
@@ -128,14 +128,12 @@ def select_with_files(bibs: DataFrame, files: DataFrame, blacklist: DataFrame,
     return bibs.join(symbol_attachments(bibs, files, blacklist, config).select("id").distinct(), "id", "left_semi")
 
 
-def dedupe_names(manifest: DataFrame, order_col: str, place_col: str, group: str = "id") -> DataFrame:
-    """Make attachment names unique per record: a name whose base (all but the extension)
-    already occurred earlier becomes ``base_<place>.<ext>``."""
-    w = Window.partitionBy(group).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    base = name_base(F.col("name"))
-    seen = F.collect_list(base).over(w)
-    renamed = F.concat(base, F.lit("_"), F.col(place_col).cast("string"), F.lit("."), name_ext(F.col("name")))
-    return manifest.withColumn("name", F.when(F.array_contains(seen, base), renamed).otherwise(F.col("name")))
+def number_repeats(rows: DataFrame, order_col: str, place_col: str) -> DataFrame:
+    """Put ``_<place>`` into each name that an earlier row of the record has too."""
+    earlier = F.collect_list("name").over(
+        Window.partitionBy("id").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1))
+    return rows.withColumn("name", F.when(F.array_contains(earlier, F.col("name")), numbered_name(
+        F.col("name"), F.col(place_col))).otherwise(F.col("name")))
 
 
 def uri_attachments(bibs: DataFrame, files: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
@@ -153,81 +151,83 @@ def uri_attachments(bibs: DataFrame, files: DataFrame, config: SiteConfig = DEFA
         F.concat(F.lit("https://"), F.col("file.uri")).alias("url"),
         F.array_join(F.transform("file.languages", lambda x: F.coalesce(F.element_at(labels, x), F.lit(""))), ", ").alias("langs"),
         clean_filename(F.coalesce(F.col("file.filename"), last_segment(F.col("uri")))).alias("name"))
-    return dedupe_names(rows, "n", "n").select("id", "n", "file_id", "url", "langs", "name")
+    return number_repeats(rows, "n", "n").select("id", "n", "file_id", "url", "langs", "name")
 
 
-def link_attachments(bibs: DataFrame, offsets: DataFrame | None = None, config: SiteConfig = DEFAULT) -> DataFrame:
-    """856s on a file host become attachments: rebuilt URL, cleaned last URL segment as the
-    name, 'tiff' marker for .tiff paths, language from a non-empty $3 ('Eng' -> 'English').
+def file_links(bibs: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
+    """856s on a file host as attachments: rebuilt URL, cleaned last URL segment as the name,
+    'tiff' marker for .tiff paths, language from a non-empty $3 ('Eng' -> 'English').
 
-    ``offsets`` (id, n_before) gives the number of attachments the bib already has, which
-    numbers renamed duplicates. Columns: id, field_pos, k, place, url, name, tiff, lang.
+    Columns: id, field_pos, url, name, tiff, lang.
     """
     f = bibs.select("id", F.posexplode("datafields").alias("field_pos", "f")).filter(F.col("f.tag") == "856")
     u = F.get(F.filter("f.subfields", lambda s: s["code"] == "u"), 0)["value"]
     three = F.get(F.filter("f.subfields", lambda s: s["code"] == "3"), 0)["value"]
-    f = f.select("id", "field_pos", F.coalesce(u, F.lit("")).alias("u"), three.alias("three"))
-    f = f.filter(link_host(F.col("u")).isin(list(config.file_hosts)))
-    w = Window.partitionBy("id").orderBy("field_pos")
-    f = f.withColumn("k", (F.row_number().over(w) - 1).cast("int"))
-    if offsets is not None:
-        f = f.join(offsets, "id", "left").withColumn("place", F.col("k") + F.coalesce(F.col("n_before"), F.lit(0)))
-    else:
-        f = f.withColumn("place", F.col("k"))
-    rows = f.select(
-        "id", "field_pos", "k", F.col("place").cast("int").alias("place"),
-        rebuild_file_url(F.col("u")).alias("url"),
-        clean_filename(last_segment(F.col("u"))).alias("name"),
+    f = f.select("id", "field_pos", F.coalesce(u, F.lit("")).alias("u"), F.coalesce(three, F.lit("")).alias("three"))
+    return f.filter(link_host(F.col("u")).isin(list(config.file_hosts))).select(
+        "id", "field_pos", rebuild_file_url(F.col("u")).alias("url"), clean_filename(last_segment(F.col("u"))).alias("name"),
         (F.element_at(F.split(url_path(F.col("u")), r"\.", -1), -1) == "tiff").alias("tiff"),
-        F.when(F.coalesce(F.col("three"), F.lit("")) != "",
-               F.when(F.col("three") == "Eng", F.lit("English")).otherwise(F.col("three"))).alias("lang"))
-    return dedupe_names(rows, "k", "place")
+        F.when(F.col("three") == "Eng", "English").when(F.col("three") != "", F.col("three")).alias("lang"))
+
+
+def link_attachments(bibs: DataFrame, offsets: DataFrame | None = None, config: SiteConfig = DEFAULT) -> DataFrame:
+    """The bibs' ``file_links`` with their places, and repeated names numbered by place.
+
+    ``offsets`` (id, n_before) gives the number of attachments the bib already has; places go on
+    from there. Columns: id, field_pos, place, url, name, tiff, lang.
+    """
+    order = Window.partitionBy("id").orderBy("field_pos")
+    rows = file_links(bibs, config).withColumn("place", (F.row_number().over(order) - 1).cast("int"))
+    if offsets is not None:
+        rows = rows.join(offsets, "id", "left").withColumn("place", F.col("place") + F.coalesce("n_before", F.lit(0)))
+    return number_repeats(rows, "field_pos", "place").select("id", "field_pos", "place", "url", "name", "tiff", "lang")
 
 
 def attachment_manifest(bibs: DataFrame, files: DataFrame, blacklist: DataFrame,
                         config: SiteConfig = DEFAULT) -> DataFrame:
-    """Every attachment export adds to a bib, in FFT order.
+    """Every attachment export adds to a bib, in the order of its FFT fields.
 
-    Columns: id, seq (order of the FFT in the record), origin ('symbol', 'uri', 'link'),
-    url, label, name, tiff, file_id, source_pos (856 field position for links).
+    Columns: id, pos (from 0), origin ('symbol', 'uri', 'link'), url, label, name (unique within
+    the bib), tiff, file_id, source_pos (856 field position for links).
     """
-    sym = symbol_attachments(bibs, files, blacklist, config).select(
-        "id", F.lit("symbol").alias("origin"), F.col("lang_order").alias("o"), "url", "label", "name",
-        F.lit(False).alias("tiff"), "file_id", F.lit(None).cast("int").alias("source_pos"))
-    uri = uri_attachments(bibs, files, config).select(
-        "id", F.lit("uri").alias("origin"), F.col("n").alias("o"), "url", F.col("langs").alias("label"), "name",
-        F.lit(False).alias("tiff"), "file_id", F.lit(None).cast("int").alias("source_pos"))
-    before = sym.unionByName(uri).groupBy("id").agg(F.count("*").cast("int").alias("n_before"))
-    link = link_attachments(bibs, before, config).select(
-        "id", F.lit("link").alias("origin"), F.col("k").alias("o"), "url", F.col("lang").alias("label"), "name",
-        "tiff", F.lit(None).cast("string").alias("file_id"), F.col("field_pos").cast("int").alias("source_pos"))
-    rank = F.create_map(F.lit("symbol"), F.lit(0), F.lit("uri"), F.lit(1), F.lit("link"), F.lit(2))
-    allrows = sym.unionByName(uri).unionByName(link)
-    allrows = allrows.withColumn("seq", F.element_at(rank, F.col("origin")) * F.lit(1 << 20) + F.col("o"))
-    return unique_names(allrows)
-
-
-def unique_names(manifest: DataFrame) -> DataFrame:
-    """Keep attachment names unique within a record across all origins.
-
-    Symbol, URI and link attachments are named by their own rules, so a URI file can carry
-    the very name a symbol file got; in the public copy one would replace the other. A name
-    already used by an earlier attachment of the record (in FFT order) becomes
-    ``base_<k>.ext``, k being its 0-based place among the record's attachments, or the first
-    free of ``base_<k>_1.ext`` and so on if an attachment has that name; every other name stays
-    as it is.
+    def rows(found: DataFrame, origin: int, order: str, label: str, tiff: Column, file_id: Column, source_pos: Column) -> DataFrame:
+        return found.select("id", F.lit(origin).alias("_origin"), F.col(order).cast("int").alias("_order"), "url",
+                            F.col(label).alias("label"), "name", tiff.alias("tiff"), file_id.cast("string").alias("file_id"),
+                            source_pos.cast("int").alias("source_pos"))
+
+    no, none = F.lit(False), F.lit(None)
+    found = rows(symbol_attachments(bibs, files, blacklist, config), 0, "lang_order", "label", no, F.col("file_id"), none)
+    found = found.unionByName(rows(uri_attachments(bibs, files, config), 1, "n", "langs", no, F.col("file_id"), none))
+    found = found.unionByName(rows(file_links(bibs, config), 2, "field_pos", "lang", F.col("tiff"), none, F.col("field_pos")))
+    origins = F.array(*map(F.lit, ("symbol", "uri", "link")))
+    return unique_names(found, ["_origin", "_order"]).withColumn("origin", F.get(origins, F.col("_origin"))).select(
+        "id", "pos", "origin", "url", "label", "name", "tiff", "file_id", "source_pos")
+
+
+def unique_names(attachments: DataFrame, order: list[str]) -> DataFrame:
+    """Number each record's attachments (pos, from 0) and make their names unique in the record.
+
+    Symbol, URI and link attachments are named by their own rules, so a URI file can carry the
+    very name a symbol file got; in the public copy one would replace the other. A name that an
+    earlier attachment has gets ``_<k>`` before its last dot, k being the smallest number from
+    the attachment's pos up that gives a name no attachment of the record has. All others stay.
     """
-    w = Window.partitionBy("id").orderBy("seq")
-    earlier = F.collect_list("name").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    place = (F.row_number().over(w) - 1).cast("string")
-    given = F.collect_list("name").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    named = manifest.withColumns({"_given": given, "_place": place, "_repeats": F.array_contains(earlier, F.col("name"))})
-    choices = F.transform(F.sequence(F.lit(0), F.size("_given")), lambda n: F.concat(
-        name_base(F.col("name")), F.lit("_"), F.col("_place"),
-        F.when(n > 0, F.concat(F.lit("_"), n.cast("string"))).otherwise(""), F.lit("."), name_ext(F.col("name"))))
-    return (named.withColumn("name", F.when(F.col("_repeats"), F.get(F.array_except(choices, "_given"), F.lit(0)))
-                             .otherwise(F.col("name")))
-            .drop("_given", "_place", "_repeats"))
+    rest = [c for c in attachments.columns if c not in ("id", *order)]
+    rows = attachments.groupBy("id").agg(F.array_sort(F.collect_list(F.struct(*order, *rest))).alias("_rows"))
+    given = F.transform("_rows", lambda row: row["name"])
+
+    def named(names: Column, row: Column) -> Column:
+        at = F.size(names)
+        free = F.array_except(F.transform(F.sequence(at, at + 2 * F.size("_given")), lambda k: numbered_name(row, k)),
+                              F.concat("_given", names))
+        return F.concat(names, F.array(F.when(F.array_contains(names, row), F.get(free, F.lit(0))).otherwise(row)))
+
+    # An earlier attachment with the same given name has kept it or left it to one before it.
+    names = F.aggregate("_given", F.array().cast("array<string>"), named)
+    return (rows.withColumn("_given", given).withColumn("_names", names)
+            .select("id", F.posexplode(F.arrays_zip("_rows", "_names")).alias("pos", "_row"))
+            .select("id", "pos", *(F.col(f"_row._rows.{c}").alias(c) for c in [*order, *rest] if c != "name"),
+                    F.col("_row._names").alias("name")))
 
 
 def fft_field(row: Column) -> Column:
@@ -245,7 +245,7 @@ def fft_field(row: Column) -> Column:
 def manifest_by_record(manifest: DataFrame) -> DataFrame:
     """Per bib: its FFT fields in order and the positions of the 856s they replace."""
     return manifest.groupBy("id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("seq", fft_field(F.struct(
+        F.transform(F.array_sort(F.collect_list(F.struct("pos", fft_field(F.struct(
             "origin", "url", "label", "name", "tiff")).alias("fft")))), lambda x: x["fft"]).alias("ffts"),
         F.filter(F.collect_list("source_pos"), lambda p: p.isNotNull()).alias("replaced_856"))
 

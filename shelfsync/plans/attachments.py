@@ -52,15 +52,14 @@ def attachment_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Every attachment export adds to each bib, in FFT order."""
     t = Tables(spark, folder)
     return FL.attachment_manifest(t.bibs(), t.files(), t.blacklist()).select(
-        "id", "seq", "origin", "url", "label", "name", "tiff", "file_id", "source_pos")
+        "id", "pos", "origin", "url", "label", "name", "tiff", "file_id", "source_pos")
 
 
 def attachment_names(spark: SparkSession, folder: str) -> DataFrame:
-    """The name each attachment of a bib is stored under (URI files and file-host links;
-    symbol files are named from the symbols), unique per bib by base name."""
+    """The name that each attachment of a bib is stored under, unique within the bib."""
     t = Tables(spark, folder)
-    m = FL.attachment_manifest(t.bibs(), t.files(), t.blacklist())
-    return m.select("id", "seq", "origin", "name")
+    return FL.attachment_manifest(t.bibs(), t.files(), t.blacklist()).select(
+        "id", "pos", F.col("origin").alias("kind"), "url", "name")
 
 
 def link_attachments(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 -- Bibs with a published copy where a catalogue 856 off the file hosts (not a thumbnail) has a
--- subfield value that no published 856 holds under the same code.
+-- subfield value, null and blank ones aside, that no published 856 holds under the same code.
+-- Published 856s count if they link to the public host or share both indicators with a catalogue 856.
 WITH r AS (
   SELECT page_id, collection AS record_type, unnest(regexp_extract_all(xml, '<record>(.*?)</record>', 1)) AS rec
   FROM target_pages WHERE collection = 'bib'),
@@ -26,8 +27,12 @@ ext AS (SELECT id, f FROM src
               NOT IN ('docs.archive-a.example.org', 'files.depot-b.example.net', 'store.repo-c.example.com',
                       'media.vault-d.example.org')),
 es AS (SELECT id, unnest(f.subfields) AS s FROM ext),
-tf AS (SELECT id, unnest(regexp_extract_all(rec, '<datafield tag="856"[^>]*>.*?</datafield>')) AS f FROM pairs),
+tf AS (SELECT id, f FROM (SELECT id, unnest(regexp_extract_all(rec, '<datafield tag="856"[^>]*>.*?</datafield>')) AS f FROM pairs) a
+       WHERE contains(regexp_extract(f, '<subfield code="u">([^<]*)<', 1), 'digital.target-lib.example.org')
+          OR EXISTS (SELECT 1 FROM src WHERE src.id = a.id
+                     AND replace(coalesce(src.f.ind1, ' '), '_', ' ') = regexp_extract(a.f, 'ind1="([^"]*)"', 1)
+                     AND replace(coalesce(src.f.ind2, ' '), '_', ' ') = regexp_extract(a.f, 'ind2="([^"]*)"', 1))),
 tv AS (SELECT DISTINCT id, replace(replace(replace(replace(regexp_extract(s, 'code="([^"]*)"', 1), '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&amp;', '&') AS code, replace(replace(replace(replace(regexp_extract(s, '>([^<]*)<', 1), '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&amp;', '&') AS value
        FROM (SELECT id, unnest(regexp_extract_all(f, '<subfield [^>]*>[^<]*</subfield>')) AS s FROM tf))
 SELECT DISTINCT es.id, '856' AS tag FROM es
-WHERE NOT EXISTS (SELECT 1 FROM tv WHERE tv.id = es.id AND tv.code = es.s.code AND tv.value = es.s.value)
+WHERE trim(es.s.value) <> '' AND NOT EXISTS (SELECT 1 FROM tv WHERE tv.id = es.id AND tv.code = es.s.code AND tv.value = es.s.value)

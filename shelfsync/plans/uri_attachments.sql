@@ -1,5 +1,5 @@
 -- Per 561$u naming a stored file: the newest file with that URI, named from its cleaned file
--- name (or the URI tail); a base name seen earlier in the bib becomes base_<n>.ext.
+-- name (or the URI tail); a name seen earlier in the bib becomes base_<n>.ext.
 WITH us AS (
   SELECT id, flatten(list_transform(list_filter(datafields, lambda f: f.tag = '561'),
       lambda f: list_transform(list_filter(f.subfields, lambda s: s.code = 'u'), lambda s: s.value))) AS us
@@ -14,7 +14,7 @@ n AS (SELECT *, (row_number() OVER (PARTITION BY id ORDER BY upos) - 1)::INT AS
 c AS (SELECT *, translate(array_to_string(parts[1:len(parts) - 1], '-') || '.' || parts[-1], ' [];', '_^^!') AS name0 FROM n),
 b AS (SELECT *, array_to_string(string_split(name0, '.')[1:len(string_split(name0, '.')) - 1], '') AS base,
              string_split(name0, '.')[-1] AS ext FROM c),
-d AS (SELECT *, coalesce(list_contains(list(base) OVER (PARTITION BY id ORDER BY n ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), base), false) AS dup FROM b)
+d AS (SELECT *, coalesce(list_contains(list(name0) OVER (PARTITION BY id ORDER BY n ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), name0), false) AS dup FROM b)
 SELECT id, n, file_id, 'https://' || uri AS url,
   array_to_string(list_transform(languages, lambda l: CASE l WHEN 'AR' THEN 'العربية' WHEN 'ZH' THEN '中文'
       WHEN 'EN' THEN 'English' WHEN 'FR' THEN 'Français' WHEN 'RU' THEN 'Русский' WHEN 'ES' THEN 'Español'

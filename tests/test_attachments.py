@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import random
 import re
 
+from shelfsync import schema as S
 from shelfsync.config import DEFAULT
 from shelfsync.operators import files as FL
 from shelfsync.operators import outbox as O
@@ -40,17 +42,31 @@ def test_batches_hold_every_record_once_and_stay_bounded(spark):
     assert all(b.payload.startswith("<collection") and b.payload.endswith("</collection>") for b in batches)
 
 
-def test_names_unique_across_origins(spark):
-    # Made-up manifest rows: a URI file and a link carry names the symbol file already has.
-    rows = [(1, 0, "symbol", "A_1-EN.pdf"), (1, 1 << 20, "uri", "A_1-EN.pdf"), (1, 2 << 20, "link", "x.pdf"),
-            (1, (2 << 20) + 1, "link", "A_1-EN.pdf"), (2, 1 << 20, "uri", "A_1-EN.pdf")]
-    manifest = spark.createDataFrame(rows, "id bigint, seq bigint, origin string, name string")
-    got = sorted((r.id, r.seq, r.name) for r in FL.unique_names(manifest).collect())
-    assert got == [(1, 0, "A_1-EN.pdf"), (1, 1 << 20, "A_1-EN_1.pdf"), (1, 2 << 20, "x.pdf"),
-                   (1, (2 << 20) + 1, "A_1-EN_3.pdf"), (2, 1 << 20, "A_1-EN.pdf")]
+def distinct_names(given):
+    names = []
+    for at, name in enumerate(given):
+        base, dot, ending = name.rpartition(".") if "." in name else (name, "", "")
+        number = at
+        while name in names:
+            choice = f"{base}_{number}{dot}{ending}"
+            name, number = (name, number + 1) if choice in given or choice in names else (choice, number)
+        names.append(name)
+    return names
 
 
-def test_new_names_avoid_given_ones(spark):
-    rows = [(1, 0, "a.pdf"), (1, 1, "a.pdf"), (1, 2, "a_1.pdf")]
-    got = FL.unique_names(spark.createDataFrame(rows, "id bigint, seq bigint, name string")).orderBy("seq").collect()
-    assert [r.name for r in got] == ["a.pdf", "a_1_1.pdf", "a_1.pdf"]
+def test_names_are_unique_within_a_record(spark):
+    chosen = random.Random(4)
+    records = [["a.pdf", "a_3.pdf", "a_3.pdf", "a.pdf", "a_3_1.pdf"], ["a.pdf", "a.pdf", "a_1.pdf"], ["A.1_2-EN.pdf"] * 3, [".x", ".x"], ["bare", "bare"]]
+    records += [[chosen.choice(["b.pdf", "b_1.pdf", "b_2.pdf", "b_5.pdf", "c.d.pdf"]) for _ in range(12)] for _ in range(20)]
+    rows = [(at, place, name, f"url {place}") for at, given in enumerate(records) for place, name in enumerate(given)]
+    named = FL.unique_names(spark.createDataFrame(rows, "id bigint, place int, name string, url string"), ["place"])
+    got = sorted((r.id, r.pos, r.name, r.url) for r in named.collect())
+    assert got == [(at, place, name, f"url {place}") for at, given in enumerate(records) for place, name in enumerate(distinct_names(given))]
+
+
+def test_files_by_uri_are_renamed_only_if_the_whole_name_repeats(spark):
+    stored = [(f"f{at}", name, [], ["EN"], None, None, f"h.org/{at}", 1, ts(2025, 1, 1), None)
+              for at, name in enumerate(["a.pdf", "a.doc", "a.pdf"])]
+    bibs = record(spark, [(1, ts(2025, 1, 1), "u", [], [field("561", *(sub("u", f"h.org/{at}") for at in range(3)))])], "bib")
+    got = FL.uri_attachments(bibs, spark.createDataFrame(stored, S.FILE)).orderBy("n").collect()
+    assert [r.name for r in got] == ["a.pdf", "a.doc", "a_2.pdf"]

@@ -122,6 +122,23 @@ def test_edited_and_extra_fields_are_patched(catalogue):
     assert [(f.tag, [(s.code, s.value) for s in f.subfields]) for f in out[2].patch] == [("590", [("a", "")])]
 
 
+def test_external_links_need_a_field_that_the_copy_keeps(spark):
+    auths = record(spark, [], "auth")
+    link = sub("u", "https://www.example.com/a")
+    bibs = record(spark, [
+        (1, ts(2025, 5, 1), "u", [], [field("856", link, sub("y", "  "), sub("z"), ind1="4", ind2="_")]),
+        (2, ts(2025, 5, 1), "u", [], [field("856", link, ind1="4")]),
+        (3, ts(2025, 5, 1), "u", [], [field("856", link, sub("3", "Thumbnail"), ind1="4")]),
+    ], "bib")
+
+    def moved(df):  # the copies of 2 and 3 hold the link in a field that will be deleted
+        return df.withColumn("datafields", F.transform("datafields", lambda f: F.when(
+            (F.col("id") > 1) & (f["tag"] == "856"), f.withField("ind1", F.lit("7"))).otherwise(f)))
+    copies = TG.target_by_source(MX.target_records(published(bibs, auths, moved)))
+    diffs = D.field_diffs(D.build_pairs(A.fill_links(bibs, auths), copies))
+    assert [r.id for r in D.diff_external_links(diffs).collect()] == [2]
+
+
 def stored_file(file_id, name, uri, size, symbol=None):
     return (file_id, name, [("symbol", symbol)] if symbol else [], ["EN"], "application/pdf", None, uri, size,
             ts(2025, 1, 1), None)
