@@ -66,15 +66,18 @@ def tombstones_absent(history: DataFrame, records: DataFrame, since) -> DataFram
     return h.join(records.select("record_type", "id"), ["record_type", "id"], "left_anti").dropDuplicates(["record_type", "id"])
 
 
+def is_unrestored(config: SiteConfig = DEFAULT) -> Column:
+    """Deleted, not by the migration user (a null user qualifies), and not restored since (no
+    restore, or a restore before the deletion)."""
+    d = F.col("deleted")
+    return (d["time"].isNotNull() & ~F.coalesce(d["user"] == config.migration_user, F.lit(False))
+            & (F.col("restored.time").isNull() | (F.col("restored.time") < d["time"])))
+
+
 def tombstones_unrestored(history: DataFrame, since, to=None, config: SiteConfig = DEFAULT) -> DataFrame:
-    """Sync rule: deleted in the window, not by the migration user (a null user qualifies),
-    and not restored since (no restore, or a restore before the deletion)."""
+    """Sync rule: deletions in the window that still hold (see ``is_unrestored``)."""
     d = F.col("deleted")
-    cond = (d.isNotNull() & in_window(d["time"], since, to)
-            & ~F.coalesce(d["user"] == config.migration_user, F.lit(False))
-            & (F.col("restored").isNull() | F.col("restored.time").isNull()
-               | (F.col("restored.time") < d["time"])))
-    return (history.filter(cond)
+    return (history.filter(in_window(d["time"], since, to) & is_unrestored(config))
             .select("record_type", "id", d["time"].alias("deleted_time"), d["user"].alias("deleted_user"),
                     F.lit("DELETED").alias("marker"))
             .dropDuplicates(["record_type", "id"]))

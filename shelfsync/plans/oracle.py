@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) stating what each report returns, used to test the jobs.
 
-Each ``<query>.sql`` beside the plan modules reads the snapshot's tables as views under
+Each ``<query>.sql`` beside the plan and stream modules reads the snapshot's tables as views under
 their own names and returns what the job of the same name returns.
 """
 
@@ -21,4 +21,4 @@ def load_sql(folder: str) -> dict[str, str]:
     return out
 
 
-ORACLE_SQL: dict[str, str] = load_sql(_HERE)
+ORACLE_SQL: dict[str, str] = load_sql(_HERE) | load_sql(os.path.join(os.path.dirname(_HERE), "streaming"))

@@ -71,6 +71,16 @@ EXPORT_LOG = T.StructType([
     T.StructField("xml", T.StringType()),
 ])
 
+# Import results that the public copy reports.
+CALLBACK = T.StructType([
+    T.StructField("time", T.TimestampType()),
+    T.StructField("record_type", T.StringType()),
+    T.StructField("record_id", T.LongType()),
+    T.StructField("nonce", T.StructType([
+        T.StructField("export_id", T.StringType()), T.StructField("export_start", T.StringType())])),
+    T.StructField("results", T.ArrayType(T.StructType([T.StructField("success", T.BooleanType())]))),
+])
+
 QUEUE = T.StructType([
     T.StructField("time", T.TimestampType()),
     T.StructField("source", T.StringType()),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,9 +43,13 @@ def apply_job_conf(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    The cluster names it in ``spark.checkpoint.dir``; the session's value is used as is.
+    The cluster names it in ``spark.checkpoint.dir``; the session's value is used as is. Only a
+    session on a single machine that names none gets a temporary folder.
     """
     value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not value and spark.sparkContext.master.startswith("local"):
+        value = tempfile.mkdtemp(prefix="shelfsync-")
+        spark.sparkContext.setCheckpointDir(value)
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder for state")
     return value
