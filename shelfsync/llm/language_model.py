@@ -1,4 +1,10 @@
-"""LM scoring: a backoff automaton of all word pairs over a whole-vocabulary unigram model."""
+"""LM scoring: every text walks a backoff automaton of all word pairs seen in training.
+
+Each word is a state. A pair of words seen in training is an arc, and each state has a failure arc
+to the root, which knows every word by its share of all tokens. The automaton is as large as the
+corpus and never in one place: texts are kept in slices of bounded size, a slice asks for the
+states and arcs that its own texts can take, and then walks them.
+"""
 
 from __future__ import annotations
 
@@ -6,30 +12,26 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfsync.llm.joins import spread_join
+from shelfsync.functions.ordering import ordinal_rank
 from shelfsync.llm.tokens import VISIBLE, mix, word_hashes
 from shelfsync.session import materialize
 
 DISCOUNT = 0.75
-# Tokens are dealt into parts by their word, so that a part knows all that stands before it. Words
-# above 2**-17 of all training tokens are dealt by pair instead: at most as many can be, so their
-# counts fit in every task.
+SLICE_TEXTS, SLICE_BYTES = 4096, 1 << 23  # a slice ends at either; one longer text is a slice of its own
+PART_BITS, LEAST_PARTS = 21, 16  # about 2**21 tokens' pairs a part
+# Pairs are dealt by their first word, but by both if it is more than 2**-17 of all tokens.
 COMMON_BITS = 17
-PART_BITS, LEAST_PARTS = 21, 16  # about 2**21 tokens a part
-SLICE_TEXTS = 4096  # twice this number fits in 16 bits
 _END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text among the word hashes
-_START = np.int64(0x14057B7EF767814F)  # stands before a text's first word
-_ABOUT = "doc_id array<long>, held_out array<boolean>, n_tokens array<long>"
-_WORDS = "word array<long>, followers array<long>, share array<double>"
-_DEALT = f"part long, slice long, tokens long, text binary, before binary, word binary, {_ABOUT}"
-_SCORED = ("slice long, text array<short>, unknown array<int>, base array<double>, gain array<double>, "
-           f"new_text array<short>, new_before array<long>, {_ABOUT}, {_WORDS}")
-_ADDED = ("slice long, n_known array<long>, base_score array<double>, gain array<double>, "
-          f"new_text array<short>, new_before array<long>, {_ABOUT}, {_WORDS}")
+_SLICES = ("slice long, doc_id array<long>, held_out array<boolean>, sizes array<long>, tokens binary, "
+           "words array<long>, trained array<long>")
+_ASKED = "part long, slice long, size long, first binary, second binary, times binary, count binary"
+_ANSWERED = "part long, slice long, seen binary, state array<long>, followers array<long>, share array<double>"
+_SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -48,166 +50,168 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     no training text every token has probability 1.
     """
     docs = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
-    counts = materialize(docs.where("NOT held_out").select("text").mapInArrow(_count_words, "word long, n long")
-                         .groupBy("word").agg(F.sum("n").alias("n")))
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    scale = float(total + 0.5 * (distinct + 1))
-    common = np.array(counts.where(F.col("n") * (1 << COMMON_BITS) > total).sort("word").collect(), np.int64).reshape(-1, 2)
-    parts = (total >> PART_BITS) + LEAST_PARTS
-    scored = materialize(docs.mapInArrow(_dealer(common[:, 0], parts), _DEALT)
-                         .groupBy("part").applyInArrow(_scorer(common, scale), _SCORED)
-                         .groupBy("slice").applyInArrow(_add_up, _ADDED))
-    failure = F.log10(DISCOUNT * F.sum("followers") / F.greatest(1 - F.sum("share"), F.lit(1e-12)))
-    failures = materialize(scored.where("slice < 0")
-                           .select(F.inline(F.arrays_zip("word", "followers", "share")))
-                           .groupBy("word").agg(failure.alias("failure"), F.sum("followers").alias("followers")))
-    new = (scored.where("slice >= 0").select("slice", F.inline(F.arrays_zip("new_text", "new_before")))
-           .select((F.col("slice") + F.col("new_text")).alias("row"), F.col("new_before").alias("word")))
-    backed_off = spread_join(new, failures, ["word"], "followers", ["row"]).groupBy("row").agg(F.sum("failure").alias("failure"))
-    each = ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "gain"]
-    texts = (scored.where("slice >= 0").select("slice", F.posexplode(F.arrays_zip(*each)).alias("at", "text"))
-             .select((F.col("slice") + F.col("at")).alias("row"), "text.*"))
-    return texts.join(backed_off, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score",
-        (F.col("base_score") + F.col("gain") + F.coalesce("failure", F.lit(0.0))).alias("score"))
-
-
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes with an end behind each text, and the bounds of the texts."""
-    hashes, bounds = word_hashes(texts, VISIBLE)
-    return np.insert(hashes, bounds[1:], _END).view(np.int64), bounds + np.arange(len(bounds))
-
-
-def _counted(values: np.ndarray, name: str) -> pa.RecordBatch:
-    found, n = np.unique(values, return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(n, pa.int64())], [name, "n"])
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield _counted(_tokens(batch.column("text"))[0], "word")
+    slices = materialize(docs.mapInArrow(_cut, _SLICES))
+    used = slices.select("slice", F.inline(F.arrays_zip("words", "trained")))
+    # Words are numbered by frequency, so that the numbers of most tokens are small.
+    counted = used.groupBy("words").agg(F.sum("trained").alias("count"))
+    vocabulary = materialize(ordinal_rank(counted, [], [F.desc("count"), "words"], "state"))
+    total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
+    scale, parts = float(total + 0.5 * (distinct + 1)), (total >> PART_BITS) + LEAST_PARTS
+    known = materialize(used.join(vocabulary, "words").select("slice", "words", "count", "state"))
+
+    asked = slices.drop("words", "trained").join(_by_slice(known, "words", "count", "state"), "slice")
+    answered = materialize(asked.mapInArrow(_asker(total, parts), _ASKED).groupBy("part").applyInArrow(_answerer(scale), _ANSWERED))
+    states = materialize(answered.where("slice IS NULL").select(F.inline(F.arrays_zip("state", "followers", "share")))
+                         .groupBy("state").agg(F.log10(DISCOUNT * F.sum("followers") / F.greatest(1 - F.sum("share"), F.lit(1e-12)))
+                                               .alias("failure")))
+    automata = _by_slice(known.join(states, "state", "left"), "words", "count", "state", "failure")
+    arcs = answered.where("slice IS NOT NULL").groupBy("slice").agg(F.sort_array(F.collect_list(F.struct("part", "seen"))).alias("arcs"))
+    walked = (slices.drop("words", "trained").join(automata, "slice").join(arcs, "slice", "left")
+              .mapInArrow(_walker(total, parts, scale), _SCORED))
+    return walked.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+                         "base_score", "score")
+
 
+def _by_slice(known: DataFrame, *columns: str) -> DataFrame:
+    """A row for each slice, with what is known of its words, in the order of the words' hashes."""
+    return known.groupBy("slice").agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("known"))
 
-def _place_of(words: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """The place of each word among the sorted common ones; -1 for all others."""
-    if not len(common):
-        return np.full(len(words), -1)
-    at = np.minimum(np.searchsorted(common, words), len(common) - 1)
-    return np.where(common[at] == words, at, -1)
 
+def _packed(values: np.ndarray, kind: type) -> bytes:
+    return pa.compress(values.astype(kind).tobytes(), "zstd", asbytes=True)
 
-def _pairs(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return mix(before.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + words.view(np.uint64))
+
+def _unpacked(packed: bytes, size: int, kind: type) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, int(size) * np.dtype(kind).itemsize, "zstd", asbytes=True), kind)
+
+
+def _batch(schema: str, rows: list[tuple]) -> pa.RecordBatch:
+    kinds = {"long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_(), "binary": pa.binary()}
+    kinds |= {f"array<{name}>": pa.list_(kind) for name, kind in kinds.items()}
+    fields = [field.split() for field in schema.split(", ")]
+    return pa.RecordBatch.from_arrays([pa.array([row[at] for row in rows], kinds[kind]) for at, (_, kind) in enumerate(fields)],
+                                      [name for name, _ in fields])
 
 
-def _dealer(common: np.ndarray, parts: int) -> Callable:
-    """Deal the tokens of each slice of texts, with the word before each, into parts."""
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 33
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut the texts into slices: their tokens, as places in the slice's own sorted word list."""
+    number = TaskContext.get().partitionId() << 33
+    for batch in batches:
+        sizes = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy())
+        start = 0
+        while start < len(batch):
+            before = sizes[start - 1] if start else 0
+            stop = min(max(int(np.searchsorted(sizes, before + SLICE_BYTES)), start + 1), start + SLICE_TEXTS, len(batch))
+            texts = batch.slice(start, stop - start)
+            hashes, bounds = word_hashes(texts.column("text"), VISIBLE)
+            tokens = np.insert(hashes, bounds[1:], _END).view(np.int64)
+            lengths = np.diff(bounds) + 1
+            words, places = np.unique(tokens, return_inverse=True)
+            learnt = np.repeat(~texts.column("held_out").to_numpy(zero_copy_only=False), lengths)
+            yield _batch(_SLICES, [(number, texts.column("doc_id").to_pylist(), texts.column("held_out").to_pylist(), lengths,
+                                    _packed(places, np.uint32), words, np.bincount(places, learnt, len(words)).astype(np.int64))])
+            number, start = number + 1, stop
+
+
+class _Slice:
+    """A slice's tokens, and its distinct pairs in the order in which they are asked for."""
+
+    def __init__(self, row: dict, total: int, parts: int) -> None:
+        self.sizes = np.array(row["sizes"])
+        self.count, state = (np.array([word[name] for word in row["known"]]) for name in ("count", "state"))
+        self.tokens = _unpacked(row["tokens"], self.sizes.sum(), np.uint32).astype(np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        # In the order of their states, pairs compress well.
+        order = np.argsort(state)
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        inner = np.ones(len(self.tokens), bool)
+        inner[self.starts] = False  # a text's first word follows none
+        self.inner = np.flatnonzero(inner)
+        keys = place[self.tokens[self.inner - 1]] * len(order) + place[self.tokens[self.inner]]
+        pairs, self.pair_of = np.unique(keys, return_inverse=True)
+        self.first, self.second = order[pairs // len(order)], order[pairs % len(order)]
+        self.states = state[self.first], state[self.second]
+        by_pair = np.where(self.count[self.first] << COMMON_BITS > total, self.states[1], 0)
+        part = (mix(self.states[0].astype(np.uint64) + mix(by_pair.astype(np.uint64))) % np.uint64(parts)).astype(np.int64)
+        self.asked = np.argsort(part, kind="stable")
+        self.parts, self.cuts = np.unique(part[self.asked], return_index=True)
+
+
+def _asker(total: int, parts: int) -> Callable:
+    """Ask the parts for the slices' pairs, and tell how often each stands in training texts."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), SLICE_TEXTS):
-                texts = batch.slice(at, SLICE_TEXTS)
-                yield dealt(texts, row)
-                row += len(texts)
-
-    def dealt(texts: pa.RecordBatch, row: int) -> pa.RecordBatch:
-        words, bounds = _tokens(texts.column("text"))
-        before = np.roll(words, 1)
-        before[bounds[:-1]] = _START
-        pairs = _pairs(before, words)
-        part = np.where(_place_of(words, common) >= 0, pairs, words.view(np.uint64)) % np.uint64(parts)
-        # Equal pairs come together, which compresses well.
-        width = np.uint64(int(parts).bit_length())
-        near = (words.view(np.uint64) >> np.uint64(32) << np.uint64(32)) | (pairs >> np.uint64(32))
-        order = np.argsort((part << (np.uint64(64) - width)) | (near >> width))
-        held_out = texts.column("held_out").to_numpy(zero_copy_only=False)
-        text = np.repeat((np.arange(len(texts)) * 2 + held_out).astype(np.uint16), np.diff(bounds))
-        found, first = np.unique(part[order], return_index=True)
-        cuts = [slice(a, b) for a, b in zip(first, [*first[1:], len(words)])]
-        rest = [None] * (len(found) - 1)  # the first part brings what is known of the texts
-        return pa.RecordBatch.from_arrays(
-            [pa.array(found.astype(np.int64)), pa.array([row] * len(found), pa.int64()),
-             pa.array([cut.stop - cut.start for cut in cuts], pa.int64()),
-             *(pa.array([pa.compress(values[cut].tobytes(), "zstd", asbytes=True) for cut in cuts], pa.binary())
-               for values in (text[order], before[order], words[order])),
-             pa.array([texts.column("doc_id").to_pylist(), *rest], pa.list_(pa.int64())),
-             pa.array([held_out, *rest], pa.list_(pa.bool_())), pa.array([np.diff(bounds), *rest], pa.list_(pa.int64()))],
-            ["part", "slice", "tokens", "text", "before", "word", "doc_id", "held_out", "n_tokens"])
-    return deal
-
-
-def _unpacked(part: pa.Table, name: str, kind: type) -> np.ndarray:
-    sizes = part.column("tokens").to_numpy() * np.dtype(kind).itemsize
-    return np.frombuffer(b"".join(pa.decompress(packed.as_buffer(), int(size), "zstd", asbytes=True)
-                                  for packed, size in zip(part.column(name), sizes)), kind)
-
-
-def _scorer(common: np.ndarray, scale: float) -> Callable:
-    """Count a part's words and pairs, and add up for each text what they give.
-
-    A pair seen n times after a word seen c times has the log probability log(n - DISCOUNT) -
-    log(c). The failure arc of that word holds the same - log(c), so each word gives it where it
-    stands itself. What else a failure arc weighs is known only from all parts: for that, the
-    words before new pairs are listed, and the last row, with a slice below 0, has each word's followers.
+            for row in batch.to_pylist():
+                own = _Slice(row, total, parts)
+                learnt = np.repeat(~np.array(row["held_out"], bool), own.sizes)[own.inner]
+                times = np.bincount(own.pair_of, learnt, len(own.first)).astype(np.int64)
+                yield _batch(_ASKED, [
+                    (part, row["slice"], len(at), _packed(np.diff(own.states[0][at], prepend=0), np.int64),
+                     _packed(own.states[1][at], np.int64), _packed(times[at], np.uint32), _packed(own.count[own.second[at]], np.int64))
+                    for part, at in zip(own.parts.tolist(), np.split(own.asked, own.cuts[1:]))])
+    return ask
+
+
+def _answerer(scale: float) -> Callable:
+    """Add up a part's pairs over all slices: a slice gets their totals, a state what its arcs hold.
+
+    A slice names a pair once, so a part grows with its distinct pairs, not with their tokens.
     """
-    def score(part: pa.Table) -> pa.Table:
-        ends = np.cumsum(part.column("tokens").to_numpy())
-        text, before, words = (_unpacked(part, *of) for of in (("text", np.uint16), ("before", np.int64), ("word", np.int64)))
-        trained, text = (text & 1) == 0, text >> 1
-        found, of_word = np.unique(words, return_inverse=True)
-        counts, place = np.bincount(of_word, trained), _place_of(found, common[:, 0])
-        counts[place >= 0] = common[place[place >= 0], 1]
-        unigram = np.log10((counts + 0.5) / scale)
-        _, first, of_pair = np.unique(_pairs(before, words), return_index=True, return_inverse=True)
-        seen = np.bincount(of_pair, trained)
-
-        unknown, base = counts[of_word] == 0, unigram[of_word]
-        leaves = np.where((found != _END.view(np.int64)) & (counts > 0), -np.log10(np.maximum(counts, 1)), 0.0)
-        follows, n = before != _START, seen[of_pair]
-        gain = leaves[of_word] + np.where(follows & (n > 0), np.log10(np.maximum(n - DISCOUNT, 0.25)) - base, 0.0)
-        new = follows & (n == 0)
-
-        rows = []
-        for at, (start, end) in enumerate(zip([0, *ends[:-1]], ends)):
-            own = slice(start, end)
-            here = np.flatnonzero(np.bincount(text[own]))
-            listed = start + np.flatnonzero(new[own])
-            listed = listed[np.argsort(before[listed])]  # equal words come together, which compresses well
-            rows.append({"text": here, "new_text": text[listed], "new_before": before[listed],
-                         "unknown": np.bincount(text[own], unknown[own])[here].astype(np.int64),
-                         "base": np.bincount(text[own], base[own])[here], "gain": np.bincount(text[own], gain[own])[here]})
-        arcs = first[(seen > 0) & follows[first]]
-        states, of_state = np.unique(before[arcs], return_inverse=True)
-        rows.append({"word": states, "followers": np.bincount(of_state, minlength=len(states)),
-                     "share": np.bincount(of_state, 10 ** base[arcs], len(states))})
-        last = {"slice": -1 - part.column("part")[0].as_py()}
-        brought = {name: pa.concat_arrays([*part.column(name).chunks, pa.array([last.get(name)], part.column(name).type)])
-                   for name in ("slice", "doc_id", "held_out", "n_tokens")}
-        return _table(_SCORED, brought, rows)
-    return score
-
-
-def _table(schema: str, columns: dict[str, pa.Array], rows: list[dict[str, np.ndarray]]) -> pa.Table:
-    """A table of the given columns, and of lists from the rows for all others."""
-    kinds = {"short": pa.int16(), "int": pa.int32(), "long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_()}
-    fields = [field.split() for field in schema.split(", ")]
-    return pa.table({name: columns[name] if name in columns else pa.array(
-        [row.get(name) for row in rows], pa.list_(kinds[kind[6:-1]])) for name, kind in fields})
-
-
-def _add_up(scored: pa.Table) -> pa.Table:
-    """One row for each slice, with lists of what all parts give for its texts."""
-    def joined(name: str) -> np.ndarray:
-        return scored.column(name).combine_chunks().flatten().to_numpy(zero_copy_only=False)
-
-    kept = {name: scored.column(name).drop_null().combine_chunks() for name in ("doc_id", "held_out", "n_tokens")}
-    if scored.column("slice")[0].as_py() < 0:
-        names = [field.split()[0] for field in _WORDS.split(", ")]
-        return _table(_ADDED, {name: scored.column(name) for name in ["slice", *names]}, [{}])
-    new_before = joined("new_before")
-    order = np.argsort(new_before)
-    text, sizes = joined("text"), kept["n_tokens"].flatten().to_numpy()
-    unknown, base, gain = (np.bincount(text, joined(name), len(sizes)) for name in ("unknown", "base", "gain"))
-    return _table(_ADDED, {"slice": scored.column("slice").slice(0, 1), **kept}, [{
-        "n_known": sizes - unknown.astype(np.int64), "base_score": base, "gain": gain,
-        "new_text": joined("new_text")[order], "new_before": new_before[order]}])
+    def answer(asked: pa.Table) -> pa.Table:
+        rows = asked.to_pylist()
+        first = np.concatenate([np.cumsum(_unpacked(row["first"], row["size"], np.int64)) for row in rows])
+        second, times, count = (np.concatenate([_unpacked(row[name], row["size"], kind) for row in rows])
+                                for name, kind in (("second", np.int64), ("times", np.uint32), ("count", np.int64)))
+        keys = mix(mix(first.view(np.uint64)) + second.view(np.uint64))
+        _, place, pair = np.unique(keys, return_index=True, return_inverse=True)
+        seen = np.bincount(pair, times).astype(np.int64)
+        cuts = np.cumsum([row["size"] for row in rows])[:-1]
+        answers = [(row["part"], row["slice"], _packed(own, np.int64), None, None, None)
+                   for row, own in zip(rows, np.split(seen[pair], cuts))]
+        arcs = place[seen > 0]
+        states, of_state = np.unique(first[arcs], return_inverse=True)
+        share = np.bincount(of_state, (count[arcs] + 0.5) / scale, len(states))
+        answers.append((rows[0]["part"], None, None, states, np.bincount(of_state, minlength=len(states)), share))
+        return pa.Table.from_batches([_batch(_ANSWERED, answers)])
+    return answer
+
+
+def _walker(total: int, parts: int, scale: float) -> Callable:
+    def walk_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                own = _Slice(row, total, parts)
+                seen = np.zeros(len(own.first), np.int64)
+                for at, arcs in zip(np.split(own.asked, own.cuts[1:]), row["arcs"] or []):
+                    seen[at] = _unpacked(arcs["seen"], len(at), np.int64)
+                unigram = np.log10((own.count + 0.5) / scale)
+                leaves = np.log10(np.maximum(own.count, 1))
+                failure = np.array([word["failure"] if word["failure"] is not None else np.nan for word in row["known"]], float) - leaves
+                arcs = np.full(len(own.tokens), np.nan)
+                arcs[own.inner] = np.where(seen > 0, np.log10(np.maximum(seen - DISCOUNT, 0.25)) - leaves[own.first], np.nan)[own.pair_of]
+                scores = _walk(own, arcs, unigram.tolist(), np.nan_to_num(failure).tolist())
+                yield _batch(_SCORED, list(zip(
+                    row["doc_id"], row["held_out"], own.sizes.tolist(), np.add.reduceat((own.count > 0)[own.tokens].astype(np.int64), own.starts).tolist(),
+                    np.add.reduceat(unigram[own.tokens], own.starts).tolist(), scores)))
+    return walk_all
+
+
+def _walk(own: _Slice, arcs: np.ndarray, unigram: list[float], failure: list[float]) -> list[float]:
+    """Walk each text from the root, a token a step, and add up the weights of the arcs taken.
+
+    ``arcs`` holds the weight of the arc that each token takes from the state before it, or NaN if
+    that state has none for it: then the failure arc leads to the root, which has one for every word.
+    """
+    scores = []
+    for start, size in zip(own.starts.tolist(), own.sizes.tolist()):
+        state, score = None, 0.0
+        for word, arc in zip(own.tokens[start:start + size].tolist(), arcs[start:start + size].tolist()):
+            if arc != arc:
+                if state is not None:
+                    score += failure[state]
+                arc = unigram[word]
+            score += arc
+            state = word
+        scores.append(score)
+    return scores
