@@ -84,9 +84,9 @@ def _places(docs: DataFrame, anchors: DataFrame, slop: int) -> DataFrame:
               .select("doc", "phrase", "items", "length", "start", "shift", F.col("second").alias("word"),
                       (F.col("start") + F.col("second_offset") + F.col("shift")).alias("at")))
     both = starts.join(index, ["word", "doc", "at"])
-    return both.groupBy("doc").agg(
-        F.collect_set(F.when(F.col("shift") == 0, F.struct("start", "length", "phrase", "items"))).alias("places"),
-        F.count_distinct(F.when(F.col("shift") != 0, F.col("phrase"))).alias("near"))
+    return both.groupBy(F.col("doc").alias("_doc")).agg(
+        F.collect_set(F.when(F.col("shift") == 0, F.struct("start", "length", "phrase", "items"))).alias("_places"),
+        F.count_distinct(F.when(F.col("shift") != 0, F.col("phrase"))).alias("_near"))
 
 
 def _confirmed(docs: DataFrame, places: DataFrame, window: int) -> DataFrame:
@@ -95,11 +95,11 @@ def _confirmed(docs: DataFrame, places: DataFrame, window: int) -> DataFrame:
     names = [field.name for field in kept]
     places = materialize(places)
     # Only documents with candidates are shuffled to meet them.
-    marked = with_possible(docs.select(*names), F.xxhash64("doc_id"), blocked_filter(places, F.col("doc")), "_possible")
-    met = (marked.where("_possible").withColumn("doc", F.xxhash64("doc_id")).join(places, "doc", "left")
-           .select(*names, F.col("places").alias("_places"), F.col("near").alias("_near")))
+    marked = with_possible(docs.select(*names), F.xxhash64("doc_id"), blocked_filter(places, F.col("_doc")), "_possible")
+    met = (marked.where("_possible").withColumn("_doc", F.xxhash64("doc_id")).join(places, "_doc", "left")
+           .select(*names, "_places", "_near"))
     clean = marked.where("NOT _possible").select(
-        *names, F.lit(None).cast(places.schema["places"].dataType).alias("_places"), F.lit(0).cast("long").alias("_near"))
+        *names, F.lit(None).cast(places.schema["_places"].dataType).alias("_places"), F.lit(0).cast("long").alias("_near"))
     return clean.union(met).mapInArrow(_confirmer(names), StructType([*kept, *_MARKS]))
 
 

@@ -14,7 +14,7 @@ FILTER_WORDS = 1 << 17
 
 def spread_join(rows: DataFrame, keyed: DataFrame, on: list[str], weight: str,
                 spread_by: list[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` with ``keyed``, which has one row a key and in ``weight`` its count of rows.
+    """Join ``rows`` with ``keyed``, which has in ``weight`` its key's count of rows.
 
     A key above SHARE of the whole weight is cut into parts by a hash of ``spread_by``, and its
     row in ``keyed`` is copied to each part. Fewer than 1 / SHARE keys can be that heavy, so the
@@ -25,7 +25,7 @@ def spread_join(rows: DataFrame, keyed: DataFrame, on: list[str], weight: str,
     if not total:
         return rows.join(keyed.drop(weight), on, how)
     parts = F.ceil(F.col(weight) / F.lit(total * SHARE)).cast("int")
-    heavy = keyed.select(*on, parts.alias("_parts")).where("_parts > 1")
+    heavy = keyed.select(*on, parts.alias("_parts")).where("_parts > 1").distinct()
     dealt = (rows.join(F.broadcast(heavy), on, "left")
              .withColumn("_part", F.when(F.col("_parts").isNull(), 0)
                          .otherwise(F.pmod(F.xxhash64(*spread_by), "_parts")).cast("int"))

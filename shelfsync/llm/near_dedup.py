@@ -20,7 +20,7 @@ from shelfsync.session import materialize
 BANDS, BAND_ROWS = 32, 4
 _DRAWN = np.random.default_rng(2024).integers(1, 1 << 63, (2, BANDS * BAND_ROWS), np.uint64)
 _FACTORS, _ADDED = _DRAWN[0] * np.uint64(2) + np.uint64(1), _DRAWN[1]
-# Documents of a bucket that one task compares with each other, or with as many others.
+# Members of a bucket that one task compares with each other, or with as many others.
 BLOCK_DOCS = 2048
 _SHINGLE_BYTES = 6
 
@@ -37,10 +37,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     (doc_id is component_id). Null, empty and blank texts have no shingles and are linked with
     nothing. Null ids come last: they name a group only if all its ids are null.
 
-    Equal sets are one node. Nodes that agree in a band of minima meet in a bucket, in blocks of
-    bounded size; there the signatures pick the pairs worth an exact comparison of whole sets,
-    and pairs already joined by verified links are skipped. So a bucket gives fewer links than
-    it has members, and no link between groups is lost but by the bands' own chance.
+    Equal sets are one node. Nodes that agree in a band of minima meet in a bucket; there the
+    signatures pick the pairs worth an exact comparison of whole sets, and pairs already joined by
+    verified links are skipped. The members of a large bucket are first compared with one of them,
+    and only those not linked to it with all others, in blocks of bounded size. So a bucket gives
+    fewer links than it has members, and no link between groups is lost but by the bands' own chance.
     """
     return _grouped(docs, shingle_words, percent).drop("_row")
 
@@ -87,21 +88,59 @@ def _verified_links(docs: DataFrame, classes: DataFrame, shingle_words: int, per
         F.bit_xor(F.xxhash64("node")).alias("who")).where("members > 1")
     # Close copies meet in many bands; of buckets with the same members the first one will do.
     buckets = materialize(buckets.groupBy("who", "members", "sizes").agg(F.min(F.struct("band", "key")).alias("b"))
-                          .select("b.band", "b.key", "members", F.ceil(F.col("members") / BLOCK_DOCS)
-                                  .cast("int").alias("blocks")))
-    met = (spread_join(banded, buckets, ["band", "key"], "members", ["node"])
-           .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-           .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-           .select("node", "band", "key", "block", F.least("block", "other").alias("low"),
-                   F.greatest("block", "other").alias("high")))
+                          .select("b.band", "b.key", "members"))
+    met = spread_join(banded, buckets.withColumn("large", F.col("members") > BLOCK_DOCS), ["band", "key"], "members", ["node"])
+    met = materialize(met.select("node", "band", "key", "large"))
+    small = met.where("NOT large").select("node", "band", "key", *(F.lit(0).alias(name) for name in ("block", "low", "high")))
+    if met.where("large").isEmpty():
+        return _compared(docs, classes, small, ["band", "key", "low", "high"], shingle_words, _linker(percent))
+    stars = materialize(_stars(met.where("large")))
+    near = materialize(_compared(docs, classes, stars, ["band", "key", "part"], shingle_words, _star_linker(percent)))
+    crossed = _crossed(met.where("large"), stars, near)
+    links = _compared(docs, classes, small.unionByName(crossed), ["band", "key", "low", "high"], shingle_words, _linker(percent))
+    return near.union(links)
+
+
+def _compared(docs: DataFrame, classes: DataFrame, met: DataFrame, group: list[str], shingle_words: int, link: Callable) -> DataFrame:
+    """The links (a, b) that ``link`` finds in each group of nodes, given with their whole sets."""
     met = materialize(met)
     needed = materialize(met.select("node").distinct().join(classes.select("node", "first_id"), "node"))
     read = with_possible(docs, F.xxhash64("doc_id"), blocked_filter(needed, F.xxhash64("first_id")), "_possible")
     sets = (read.where("_possible").select("doc_id", "text")
             .mapInArrow(_set_reader(shingle_words), "node long, shingles binary")
             .join(needed.select("node"), "node", "left_semi").dropDuplicates(["node"]))
-    return (met.join(sets, "node").groupBy("band", "key", "low", "high")
-            .applyInArrow(_linker(percent), "a long, b long"))
+    return met.join(sets, "node").groupBy(*group).applyInArrow(link, "a long, b long")
+
+
+def _stars(large: DataFrame) -> DataFrame:
+    """The members of large buckets in parts of about BLOCK_DOCS, each with the bucket's smallest node as hub."""
+    hubs = large.groupBy("band", "key").agg(F.min("node").alias("hub"), F.count("*").alias("members"))
+    hubs = materialize(hubs.withColumn("parts", F.ceil(F.col("members") / BLOCK_DOCS).cast("int")))
+    dealt = spread_join(large.select("node", "band", "key"), hubs, ["band", "key"], "members", ["node"])
+    parts = hubs.select(F.col("hub").alias("node"), "band", "key", "hub", "parts", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    return dealt.where("node != hub").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int")).unionByName(parts)
+
+
+def _crossed(large: DataFrame, stars: DataFrame, near: DataFrame) -> DataFrame:
+    """Blocks in which the members not linked to their bucket's hub meet all members.
+
+    A row is copied once for each block of loose members, and a loose one once for each block of
+    members: where most are linked to the hub, rows grow in proportion to the bucket.
+    """
+    members = stars.where("node != hub")
+    loose = materialize(members.join(near.select(F.col("a").alias("hub"), F.col("b").alias("node")), ["hub", "node"], "left_anti"))
+    sizes = loose.groupBy("band", "key").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("loose_parts"), F.first("parts").alias("parts"))
+    sizes = materialize(sizes.withColumn("weight", F.col("parts").cast("long")))
+
+    def blocks(rows: DataFrame, own: str, others: str, sign: int) -> DataFrame:
+        """Rows in their own block, copied to all blocks of the other side; a side's blocks have one sign."""
+        dealt = spread_join(rows.select("node", "band", "key"), sizes, ["band", "key"], "weight", ["node"])
+        dealt = dealt.withColumn("own", F.pmod(F.xxhash64("node"), own).cast("int") + 1).withColumn(
+            "other", F.explode(F.sequence(F.lit(1), F.col(others))))
+        low, high = ("own", "other") if sign < 0 else ("other", "own")
+        return dealt.select("node", "band", "key", (F.col("own") * sign).alias("block"), (-F.col(low)).alias("low"), F.col(high).alias("high"))
+
+    return blocks(loose, "loose_parts", "parts", -1).unionByName(blocks(large, "parts", "loose_parts", 1))
 
 
 def _shingles(words: np.ndarray, shingle_words: int) -> np.ndarray:
@@ -173,6 +212,20 @@ def _shared(few: np.ndarray, many: np.ndarray) -> int:
     return int((many[at] == few).sum())
 
 
+def _star_linker(percent: int) -> Callable:
+    def link(members: pa.Table) -> pa.Table:
+        nodes, hub = members.column("node").to_numpy(), members.column("hub")[0].as_py()
+        sets = members.column("shingles")
+        own = _unpacked(sets[int(np.flatnonzero(nodes == hub)[0])].as_py())
+
+        def near(other: np.ndarray) -> bool:
+            both = _shared(own, other)
+            return 100 * both >= percent * (len(own) + len(other) - both)
+        found = [node for node, packed in zip(nodes, sets) if node != hub and near(_unpacked(packed.as_py()))]
+        return pa.table({"a": pa.array([hub] * len(found), pa.int64()), "b": pa.array(found, pa.int64())})
+    return link
+
+
 def _linker(percent: int) -> Callable:
     share = percent / 100
     # Five standard deviations below the threshold a signature's estimate rules a pair out.

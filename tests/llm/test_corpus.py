@@ -16,7 +16,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from shelfsync.llm import byte_pairs
+from shelfsync.llm import byte_pairs, near_dedup
 from shelfsync.llm.components import components
 from shelfsync.llm.decontaminate import mark_benchmark_text
 from shelfsync.llm.language_model import score_texts
@@ -147,6 +147,31 @@ def test_benchmark_passages(spark):
                    **{i: (0, []) for i in range(4, len(texts))}}
 
 
+def test_passages_equal_a_search_word_by_word(spark):
+    chosen = random.Random(9)
+    items = [" ".join(chosen.choices(["the", "of", *WORDS[:6]], k=chosen.choice([3, 12, 25]))) for _ in range(12)]
+    texts = [" ".join(chosen.choice([prose(at, 5), " ".join(chosen.choice(items).split()[:chosen.choice([9, 10, 25])]), "the of the"])
+                      for _ in range(6)) for at in range(60)] + ["the " * 500, *ODD]
+
+    def words(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    expected = {}
+    for at, own in enumerate(map(words, texts)):
+        hit, found = set(), set()
+        for number, item in enumerate(map(words, items)):
+            length = min(10, len(item))
+            windows = {tuple(item[k:k + length]) for k in range(len(item) - length + 1)}
+            places = [k for k in range(len(own) - length + 1) if tuple(own[k:k + length]) in windows]
+            hit |= {k + more for k in places for more in range(length)}
+            found |= {str(number)} if places else set()
+        expected[at] = (len(own), len(hit), sorted(found))
+    docs = table(spark, texts).selectExpr("*", "lang AS doc", "lang AS places", "lang AS near", "lang AS word")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = mark_benchmark_text(docs, benchmark).where("doc_id IS NOT NULL").collect()
+    assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in got} == expected
+    assert {(r.doc, r.places, r.near, r.word) for r in got} == {("en",) * 4}
+
+
 def test_likelihood_of_known_and_new_texts(spark):
     texts = ["a b a b a b a b c", "A b", "new words a", *ODD]
     docs = table(spark, texts)
@@ -181,7 +206,9 @@ def test_likelihood_counts_every_pair(spark):
         assert row.score == pytest.approx(math.log10(chance[own[0]]) + sum(math.log10(after(*p)) for p in zip(own, own[1:])))
 
 
-def test_near_duplicates_equal_all_pairs(spark):
+@pytest.mark.parametrize("block_docs", [near_dedup.BLOCK_DOCS, 2])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block_docs):
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCS", block_docs)  # small blocks make most buckets large ones
     chosen, texts = random.Random(7), []
     for group in range(12):
         words = prose(group, 60).split()
