@@ -37,7 +37,8 @@ def judge_quality(docs: DataFrame, common_words: Mapping[str, list[str]] = COMMO
 
     A language's reference is the mean, over all its documents of ``min_words`` words, of their
     shares of character classes and of common words. class_distance and word_distance are the
-    Jensen-Shannon distances (0 to 1) to it. They are null, and don't count, in texts of fewer
+    Jensen-Shannon distances (0 to 1) to it. Chance moves the shares of short texts, so the class
+    distance may exceed its limit by 1 / sqrt(word_chars). Distances are null, and don't count, in texts of fewer
     than ``min_chars`` characters or ``min_compared_words`` words, and in languages without
     common words or such documents. Columns named like the added ones are replaced.
     """
@@ -60,7 +61,8 @@ def judge_quality(docs: DataFrame, common_words: Mapping[str, list[str]] = COMMO
             distance(own["common"], "common", own["n_words"] >= min_compared_words).alias("word_distance"))
 
     def judged(row: Column) -> Column:
-        close = ((F.coalesce(row["class_distance"], F.lit(0.0)) <= max_class_distance)
+        by_chance = 1 / F.sqrt(F.greatest(row["word_chars"], F.lit(1)))
+        close = ((F.coalesce(row["class_distance"], F.lit(0.0)) <= max_class_distance + by_chance)
                  & (F.coalesce(row["word_distance"], F.lit(0.0)) <= max_word_distance))
         return F.struct(*(row[name].alias(name) for name in _ADDED[:-1]), (~row["base_failed"] & close).alias("kept"))
 

@@ -23,7 +23,7 @@ from shelfsync.llm.language_model import score_texts
 from shelfsync.llm.line_dedup import drop_repeated_lines
 from shelfsync.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from shelfsync.llm.personal_data import find_personal_data
-from shelfsync.llm.quality import judge_quality
+from shelfsync.llm.quality import COMMON_WORDS, judge_quality
 from shelfsync.llm.secret_scan import scan_secrets, trigram_query
 from shelfsync.llm.toxicity import score_toxicity
 from shelfsync.llm.url_filter import judge_urls
@@ -116,6 +116,18 @@ def test_quality_counts(spark):
         assert not (row.kept and row.base_failed)
 
 
+def test_texts_unlike_their_language_are_rejected(spark):
+    chosen = random.Random(6)
+
+    def english(count, often=0.4):
+        return " ".join(chosen.choice(COMMON_WORDS["en"]) if chosen.random() < often else "".join(
+            chosen.choices("abcdefghij", k=5)) for _ in range(count))
+    good = [english(400) for _ in range(40)] + [english(60) for _ in range(40)]
+    bad = [english(200).upper(), " ".join(f"{n}" for n in range(300)), english(300, often=0.0)]
+    got = {r.doc_id: (r.base_failed, r.kept) for r in judge_quality(table(spark, good + bad)).collect()}
+    assert [got[at] for at in range(len(good + bad))] == [(False, True)] * len(good) + [(False, False)] * len(bad)
+
+
 def test_url_rules_and_block_list(spark):
     cases = {"http://A.Example.ORG/en/12?x": "block", "https://example.org/fr/": "allow", "http://x.com/de/1": "block",
              "https://www.listed.net/a/?utm_source=f#top": "block", "http://listed.net/b": "allow", "listed.net/a": "allow",
