@@ -21,7 +21,7 @@ from shelfsync.llm.tokens import VISIBLE, mix, word_hashes
 from shelfsync.session import materialize
 
 DISCOUNT = 0.75
-SLICE_TEXTS, SLICE_BYTES = 8192, 1 << 24  # a slice ends at either; one longer text is a slice of its own
+SLICE_TEXTS, SLICE_BYTES = 8192, 6 << 20  # a slice ends at either; one longer text is a slice of its own
 PART_BITS, LEAST_PARTS = 21, 16  # about 2**21 tokens a part
 # Pairs are dealt by their first word, but by both if it is more than 2**-17 of all training tokens. At
 # most as many words can be, so their failure arcs fit in every task.
