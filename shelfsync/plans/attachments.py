@@ -106,11 +106,13 @@ def export_selection(t: Tables, since=P.SYNC_SINCE, to=P.SYNC_TO) -> DataFrame:
         tomb.select("record_type", "id", F.lit(True).alias("is_tombstone")))
 
 
-def exported_records(t: Tables, since=P.SYNC_SINCE, to=P.SYNC_TO) -> DataFrame:
+def exported_records(t: Tables, since=P.SYNC_SINCE, to=P.SYNC_TO, more: DataFrame | None = None) -> DataFrame:
     """The export of the window from ``since`` to ``to`` as rewritten records: record_type, id, is_tombstone,
-    n_unresolved, controlfields, datafields. Draft bibs are left out."""
-    sel = export_selection(t, since, to)
-    recs = t.records().join(sel.filter(~F.col("is_tombstone")).select("record_type", "id"), ["record_type", "id"], "left_semi")
+    n_unresolved, controlfields, datafields. Draft bibs are left out. Live records whose keys
+    (record_type, id) are in ``more`` are exported too."""
+    keys = export_selection(t, since, to).filter(~F.col("is_tombstone")).select("record_type", "id")
+    keys = keys if more is None else keys.unionByName(more)
+    recs = t.records().join(keys, ["record_type", "id"], "left_semi")
     recs = recs.filter((F.col("record_type") != "bib") | ~SEL.is_draft())
     tomb = C.tombstone_records(C.tombstones_absent(t.history(), t.records(), since))
     bibs = recs.filter(F.col("record_type") == "bib").unionByName(tomb.filter(F.col("record_type") == "bib"))
@@ -140,33 +142,33 @@ def write_export_collection(spark: SparkSession, folder: str, path: str) -> None
 
 def export_submissions(spark: SparkSession, folder: str, since=P.SYNC_SINCE, to=P.SYNC_TO,
                        job: str = P.EXPORT_JOB, run_start=P.RUN_START) -> DataFrame:
-    """The window's export as submissions: ready records become outbox rows, records whose
-    links cannot be resolved are routed to the backlog queue instead.
+    """The window's export, and the records that the job has queued, as submissions.
 
-    Columns: route, record_type, record_id, export_type, mode, export_start, export_id, token,
-    source, export_end. Routes: 'outbox'; 'queue'; 'log' for the rows of the export log, one a
-    submission and, with export_end and no record_id, one end marker a record type.
+    Ready records become outbox rows; records whose links cannot be resolved are routed to the
+    backlog queue instead. Columns: route, record_type, record_id, export_type, mode, export_start,
+    export_id, token, source, time, export_end. Routes: 'outbox'; 'queue'; 'settled' for queued keys
+    that were sent or no longer exist; 'log' for the rows of the export log, one a submission and,
+    with export_end and no record_id, one end marker a record type.
     """
     t = Tables(spark, folder)
-    out = materialize(exported_records(t, since, to).select(
+    key = ["record_type", "record_id"]
+    queued = t.queue().select("source", *key).distinct()
+    more = queued.filter(F.col("source") == job).select("record_type", F.col("record_id").alias("id"))
+    out = materialize(exported_records(t, since, to, more).select(
         "record_type", "id", "n_unresolved", record_xml(F.col("controlfields"), F.col("datafields")).alias("xml")))
     # Export submissions carry no export type (sync submissions do); delivery checks let
     # typeless submissions through.
-    acts = out.filter(F.col("n_unresolved") == 0).select(
-        "record_type", "id", F.lit(None).cast("string").alias("export_type"), F.lit("insertorreplace").alias("mode"), "xml")
+    ready = out.filter(F.col("n_unresolved") == 0)
+    acts = ready.select("record_type", "id", F.lit(None).cast("string").alias("export_type"), F.lit("insertorreplace").alias("mode"), "xml")
     sent = O.submission_outbox(acts, run_start).drop("xml").withColumn("source", F.lit(job))
-    logged = O.audit_rows(sent.select(
-        "*", F.col("export_start").alias("time"), F.lit(None).cast("int").alias("response_code"),
-        F.lit(None).cast("string").alias("response_text")))
-    deferred = out.filter(F.col("n_unresolved") > 0).select(
-        "record_type", F.col("id").alias("record_id"), F.to_timestamp(F.lit(str(run_start))).alias("export_start"),
-        F.lit(job).alias("source"))
-    rows = (sent.withColumn("route", F.lit("outbox"))
-            .unionByName(deferred.withColumn("route", F.lit("queue")), allowMissingColumns=True)
-            .unionByName(logged.unionByName(O.run_markers(logged)).withColumn("route", F.lit("log")),
-                         allowMissingColumns=True))
-    return rows.select("route", "record_type", "record_id", "export_type", "mode", "export_start", "export_id", "token",
-                       "source", "export_end")
+    start = F.to_timestamp(F.lit(str(run_start))).alias("export_start")
+    deferred = out.filter(F.col("n_unresolved") > 0).select("record_type", F.col("id").alias("record_id"), start, F.lit(job).alias("source"))
+    left = O.backlog_settle(queued, ready, t.records(), t.history())
+    settled = queued.join(left, key, "left_anti").select("source", *key, start)
+    rows = sent.withColumn("route", F.lit("outbox"))
+    for route, found in (("queue", deferred), ("settled", settled), ("log", O.unanswered_log_rows(sent))):
+        rows = rows.unionByName(found.withColumn("route", F.lit(route)), allowMissingColumns=True)
+    return rows.select("route", *key, "export_type", "mode", "export_start", "export_id", "token", "source", "time", "export_end")
 
 
 def queue_deferred(spark: SparkSession, folder: str, queue_folder: str, version: str) -> str:

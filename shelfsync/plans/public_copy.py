@@ -31,6 +31,14 @@ def target_copies(t: Tables) -> DataFrame:
     return t.memo["target_copies"]
 
 
+def narrow_target_copies(t: Tables, keys: DataFrame) -> None:
+    """Let a job that only looks at ``keys`` (record_type, id) pick and store no other copies."""
+    if "target_copies" not in t.memo:
+        wanted = keys.select("record_type", F.col("id").alias("source_id")).distinct()
+        t.memo["target_copies"] = materialize(TG.target_by_source(
+            target_snapshot(t).join(wanted, ["record_type", "source_id"], "left_semi")))
+
+
 def read_marcxml(spark: SparkSession, folder: str) -> DataFrame:
     """Saved MARCXML pages as nested records, links kept as text."""
     return MX.read_marcxml(Tables(spark, folder).target_pages())
@@ -74,7 +82,9 @@ def presence(t: Tables, keys: DataFrame | None = None) -> DataFrame:
     and copies are narrowed to them before the presence join, so a run over a day's changes
     does not shuffle the whole catalogue.
     """
-    records, history, target_one = t.records(), t.history(), target_copies(t)
+    records, history = t.records(), t.history()
+    # Presence needs few of a copy's columns: unless the job stores copies anyway, only these are read.
+    target_one = t.memo.get("target_copies") or TG.target_by_source(target_snapshot(t))
     if keys is not None:
         # Read three times below; computed once.
         keys = materialize(keys.select("record_type", "id").distinct())

@@ -17,7 +17,7 @@ from shelfsync.operators import target as TG
 from shelfsync.plans import params as P
 from shelfsync.plans.attachments import transformed_bibs
 from shelfsync.plans.monitoring import delivery_gate
-from shelfsync.plans.public_copy import presence, target_copies
+from shelfsync.plans.public_copy import narrow_target_copies, presence, target_copies
 from shelfsync.sources import records as REC
 from shelfsync.sources.marcxml import record_xml
 from shelfsync.session import materialize
@@ -25,7 +25,7 @@ from shelfsync.sources.tables import Tables
 
 KEY = ["record_type", "id"]
 RUN_COLUMNS = ("outcome string, record_type string, record_id bigint, action string, export_type string, mode string, "
-               "export_start timestamp, export_id string, token string")
+               "export_start timestamp, export_id string, token string, source string, time timestamp, export_end timestamp")
 
 
 def pairs_of(t: Tables, records: DataFrame | None = None) -> DataFrame:
@@ -126,6 +126,7 @@ def actions(t: Tables, records: DataFrame | None = None, tombstones: bool = True
     correct). Columns: record_type, id, target_id, action, export_type, mode, is_tombstone,
     updated, take_tags.
     """
+    target_copies(t)  # read by presence and by the comparison
     pres = presence(t, None if records is None else records.select(*KEY))
     if not tombstones:
         pres = pres.filter(~F.col("is_tombstone"))
@@ -226,6 +227,7 @@ def plan_run(t: Tables, keys: DataFrame, limit: int) -> tuple[DataFrame, DataFra
       both frames; its queue row then has no action;
     - creates that ``target.gate_creates`` holds, as the record may be published already.
     """
+    narrow_target_copies(t, keys)
     live = t.records().join(keys, KEY, "left_semi")
     waiting = materialize(A.unresolved_counts(live, t.auths()).filter("n_unresolved > 0").select(*KEY))
     acts = actions(t, keys)
@@ -251,30 +253,37 @@ def sync_run(spark: SparkSession, folder: str, since=P.SYNC_SINCE, to=P.SYNC_TO,
              job: str = P.SYNC_JOB, run_start=P.RUN_START, force: bool = True) -> DataFrame:
     """One sync run over the window from ``since`` to ``to`` and the job's queue.
 
-    Without ``force`` the run does nothing, and returns no rows, until the public copy has
-    taken in the job's last submission (``monitoring.delivery_gate``).
-
     At most ``limit`` actions are submitted with their payload; the rest are queued, and keys
-    that the run checked leave the queue (see ``plan_run``). Columns: outcome, record_type,
-    record_id, action, export_type, mode, export_start, export_id, token. Outcomes: 'send';
+    that the run checked leave the queue (see ``plan_run``). Columns: RUN_COLUMNS. Outcomes: 'gate',
+    one row with the verdict on the job's last submission as its action (``monitoring.delivery_gate``);
+    'send'; 'log' for the rows of the export log, one a submission and one end marker a record type;
     'queue' for keys the next run takes up; 'settled' for keys that were queued and are done.
+
+    Without ``force`` the run only returns the gate's row, and does nothing, until the public copy
+    has taken in the job's last submission.
     """
-    if not force and delivery_gate(spark, folder).filter(
-            (F.col("source") == job) & (F.col("verdict") != "proceed")).take(1):
-        return spark.createDataFrame([], RUN_COLUMNS)
+    gate = materialize(delivery_gate(spark, folder).filter(F.col("source") == job).select(
+        F.lit("gate").alias("outcome"), "record_type", "record_id", F.col("verdict").alias("action"), "source", "time"))
+    if not force and not gate.filter("action = 'proceed'").take(1):
+        return _run_rows(gate)
     t = Tables(spark, folder)
     keys = materialize(sync_selection(t, since, to, job))
     send, held = plan_run(t, keys, limit)
-    sent = submissions(t, send, run_start).select(
-        F.lit("send").alias("outcome"), "record_type", "record_id", "action", "export_type", "mode", "export_start",
-        "export_id", "token")
-    done = queued_keys(t.queue(), job).join(held, KEY, "left_anti").select(
-        *KEY, *(F.lit(None).cast("string").alias(c) for c in ("action", "export_type", "mode")))
-    kept = held.withColumn("outcome", F.lit("queue")).unionByName(done.withColumn("outcome", F.lit("settled"))).select(
-        "outcome", "record_type", F.col("id").alias("record_id"), "action", "export_type", "mode",
-        F.to_timestamp(F.lit(str(run_start))).alias("export_start"), F.lit(None).cast("string").alias("export_id"),
-        F.lit(None).cast("string").alias("token"))
-    return sent.unionByName(kept)
+    sent = materialize(submissions(t, send, run_start).drop("xml").withColumn("source", F.lit(job)))
+    logged = O.unanswered_log_rows(sent)
+    done = queued_keys(t.queue(), job).join(held, KEY, "left_anti").withColumn("outcome", F.lit("settled"))
+    kept = held.withColumn("outcome", F.lit("queue")).unionByName(done, allowMissingColumns=True).withColumnRenamed(
+        "id", "record_id").withColumns({"export_start": F.to_timestamp(F.lit(str(run_start))), "source": F.lit(job)})
+    rows = _run_rows(gate)
+    for more in (sent.withColumn("outcome", F.lit("send")), logged.withColumn("outcome", F.lit("log")), kept):
+        rows = rows.unionByName(_run_rows(more))
+    return rows
+
+
+def _run_rows(rows: DataFrame) -> DataFrame:
+    """The rows with RUN_COLUMNS, null where they lack one."""
+    return rows.select(*((F.col(name) if name in rows.columns else F.lit(None)).cast(kind).alias(name)
+                         for name, kind in (column.split() for column in RUN_COLUMNS.split(", "))))
 
 
 def cap_updates(spark: SparkSession, folder: str) -> DataFrame:
