@@ -230,6 +230,27 @@ def unique_names(attachments: DataFrame, order: list[str]) -> DataFrame:
                     F.col("_row._names").alias("name")))
 
 
+def unpublished_files(bibs: DataFrame, files: DataFrame, blacklist: DataFrame, config: SiteConfig = DEFAULT) -> DataFrame:
+    """Stored files that no export of ``bibs`` attaches: file_id, uri, size, reason.
+
+    Reasons: 'unnamed' if no bib names the file by symbol or 561 URI; 'embargoed' if only embargoed
+    bibs name it, by symbol; else 'passed_over', mostly for a newer file. 856 links don't count.
+    """
+    attached = (symbol_attachments(bibs, files, blacklist, config).select("file_id")
+                .unionByName(uri_attachments(bibs, files, config).select("file_id")).distinct())
+    barred = embargoed_ids(bibs, blacklist).withColumn("barred", F.lit(True))
+    symbols = (bib_symbols(bibs, config).join(barred, "id", "left")
+               .groupBy("symbol").agg(F.bool_and(F.coalesce("barred", F.lit(False))).alias("barred")))
+    by_symbol = (salted_lookup(symbol_identifiers(files, config).select("file.file_id", "symbol"), symbols, ["symbol"],
+                               ["file_id"], "inner").groupBy("file_id").agg(F.bool_and("barred").alias("barred")))
+    by_uri = bibs.select(F.explode(values("561", "u")).alias("uri")).distinct().withColumn("by_uri", F.lit(True))
+    left = files.select(F.col("id").alias("file_id"), "uri", "size").join(attached, "file_id", "left_anti")
+    left = salted_lookup(left.join(by_symbol, "file_id", "left"), by_uri, ["uri"], ["file_id"])
+    reason = (F.when(F.col("by_uri") | ~F.col("barred"), "passed_over").when(F.col("barred"), "embargoed")
+              .otherwise("unnamed"))
+    return left.select("file_id", "uri", "size", reason.alias("reason"))
+
+
 def fft_field(row: Column) -> Column:
     """FFT data field of a manifest row: $a url, $d label (if any), $n name, $r tiff (if any)."""
     subs = F.array_compact(F.array(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfsync.operators import authorities as A
 from shelfsync.operators import changes as C
 from shelfsync.operators import files as FL
+from shelfsync.operators import groups as G
 from shelfsync.operators import outbox as O
 from shelfsync.operators import rewrite as R
 from shelfsync.operators import selection as SEL
@@ -62,6 +63,17 @@ def attachment_names(spark: SparkSession, folder: str) -> DataFrame:
         "id", "pos", F.col("origin").alias("kind"), "url", "name")
 
 
+def unpublished_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored files that never reach a reader, since no export of a bib attaches them, and why."""
+    t = Tables(spark, folder)
+    return FL.unpublished_files(SEL.exclude_drafts(t.bibs()), t.files(), t.blacklist())
+
+
+def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of bibs that share document symbols and so publish the same files more than once."""
+    return G.duplicate_documents(Tables(spark, folder).bibs())
+
+
 def link_attachments(spark: SparkSession, folder: str) -> DataFrame:
     """856 links on a file host, turned into attachments of the bib that holds them."""
     return FL.link_attachments(Tables(spark, folder).bibs()).select(

@@ -121,6 +121,15 @@ def orphan_report(spark: SparkSession, folder: str) -> DataFrame:
     return orphans(Tables(spark, folder))
 
 
+def orphans_in_files(spark: SparkSession, folder: str, saved: str) -> DataFrame:
+    """The orphan report for a public copy saved as MARCXML files, in one folder a record type:
+    ``<saved>/collection=bib`` and ``<saved>/collection=auth``."""
+    recs = MX.read_marcxml_files(spark, saved).withColumnRenamed("collection", "record_type")
+    keyed = recs.select("record_type", "target_id", MX.source_key(F.col("record_type"), F.col("datafields")).alias("source_id"),
+                        MX.is_marked_deleted(F.col("datafields")).alias("is_deleted"))
+    return TG.find_orphans(keyed, Tables(spark, folder).records())
+
+
 def write_orphan_report(spark: SparkSession, folder: str, out: str) -> tuple[str, str]:
     """Write the orphan list as CSV and the coverage check beside it; returns both paths."""
     t = Tables(spark, folder)

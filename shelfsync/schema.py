@@ -100,9 +100,9 @@ MARCXML_SUMMARY_DDL = (
     "search_id string, total string, collection struct<record: array<struct<"
     "controlfield: array<struct<_tag:string,_VALUE:string>>>>>, _corrupt_record string"
 )
-MARCXML_COLLECTION_DDL = (
-    "record: array<struct<"
-    "controlfield: array<struct<_tag:string,_VALUE:string>>, "
-    "datafield: array<struct<_tag:string,_ind1:string,_ind2:string,"
-    "subfield:array<struct<_code:string,_VALUE:string>>>>>>"
+# One record element.
+MARCXML_RECORD_DDL = (
+    "controlfield array<struct<_tag:string,_VALUE:string>>, "
+    "datafield array<struct<_tag:string,_ind1:string,_ind2:string,"
+    "subfield:array<struct<_code:string,_VALUE:string>>>>"
 )

@@ -7,7 +7,7 @@ string functions, so subfields that are empty on purpose (they delete a field) s
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsync import schema as S
@@ -77,6 +77,30 @@ def read_marcxml(pages: DataFrame) -> DataFrame:
     return parse_pages(pages).select("page_id", "target_id", "controlfields", "datafields")
 
 
+# A record element without content, and what a text up to the next "</record" holds of records.
+EMPTY_RECORD = r"<record(?:\s[^>]*)?/>"
+RECORD_START = rf"(?s){EMPTY_RECORD}|<record[\s>].*"
+
+
+def read_marcxml_files(spark: SparkSession, path: str) -> DataFrame:
+    """MARCXML collection files (UTF-8) as nested records: target_id, controlfields, datafields,
+    and a column for each partition folder (``collection=bib/``) that the files lie in.
+
+    One row per ``<record>`` element, wherever line breaks are. Files are cut at the records'
+    end tags, which Spark's text reader finds from any offset, so many tasks share one large
+    file and none holds more than a record. A record that does not parse has no fields. Comments
+    and CDATA sections must not hold record tags.
+    """
+    pieces = spark.read.text(path, lineSep="</record")
+    folders = [c for c in pieces.columns if c != "value"]
+    found = pieces.select(*folders, F.explode(F.regexp_extract_all("value", F.lit(RECORD_START), F.lit(0))).alias("xml"))
+    whole = F.when(F.col("xml").rlike(f"^{EMPTY_RECORD}$"), F.col("xml")).otherwise(F.concat("xml", F.lit("</record>")))
+    controls, datas = _record_from_xml(F.col("rec"))
+    return (found.select(*folders, F.from_xml(whole, S.MARCXML_RECORD_DDL, XML_OPTIONS).alias("rec"))
+            .select(*folders, controls.alias("controlfields"), datas.alias("datafields"))
+            .select(*folders, F.expr("try_cast(" + _cf001() + " as bigint)").alias("target_id"), "controlfields", "datafields"))
+
+
 def source_key(record_type: Column, datafields: Column, config: SiteConfig = DEFAULT) -> Column:
     """Catalogue id of a published record: the integer after the prefix in the first 035$a
     that starts with '(DHL'; null if there is none or it is not an integer."""
