@@ -70,3 +70,11 @@ def test_files_by_uri_are_renamed_only_if_the_whole_name_repeats(spark):
     bibs = record(spark, [(1, ts(2025, 1, 1), "u", [], [field("561", *(sub("u", f"h.org/{at}") for at in range(3)))])], "bib")
     got = FL.uri_attachments(bibs, spark.createDataFrame(stored, S.FILE)).orderBy("n").collect()
     assert [r.name for r in got] == ["a.pdf", "a.doc", "a_2.pdf"]
+
+
+def test_records_stay_out_of_the_symbol_joins(spark, capsys):
+    bibs = record(spark, [(1, ts(2025, 1, 1), "u", [], [field("191", sub("a", "A/1"))])], "bib")
+    blacklist = spark.createDataFrame([("B/1",)], "symbol string")
+    FL.symbol_attachments(bibs, spark.createDataFrame([], S.FILE), blacklist).explain("formatted")
+    shuffles = [step for step in capsys.readouterr().out.split("\n\n") if ") Exchange" in step and "Input" in step]
+    assert shuffles and not [step for step in shuffles if "datafields#" in step]
