@@ -122,6 +122,19 @@ def test_edited_and_extra_fields_are_patched(catalogue):
     assert [(f.tag, [(s.code, s.value) for s in f.subfields]) for f in out[2].patch] == [("590", [("a", "")])]
 
 
+def test_both_sides_share_one_python_worker(spark, monkeypatch, capsys):
+    monkeypatch.setattr(D, "materialize", lambda df: df)
+    bibs = record(spark, [(1, ts(2025, 1, 1), "u", [], [field("245", sub("a", "Résumé")), field("500", sub("a", "x"))])], "bib")
+    copies = bibs.select("record_type", "id", F.lit(7).alias("target_id"), F.slice("datafields", 1, 1).alias("t_datafields"),
+                         F.col("controlfields").alias("t_controlfields"))
+    pairs = D.build_pairs(bibs, copies)
+    pair = pairs.first()
+    # The catalogue's side has a 500 and a 980 that the copy lacks.
+    assert len(pair.t_nkeys) == 1 and pair.s_nkeys[:1] == pair.t_nkeys and len(pair.s_nkeys) == len(pair.s_all)
+    pairs.explain()
+    assert capsys.readouterr().out.split("== Initial Plan ==")[0].count("ArrowEvalPython") == 1
+
+
 def test_external_links_need_a_field_that_the_copy_keeps(spark):
     auths = record(spark, [], "auth")
     link = sub("u", "https://www.example.com/a")
