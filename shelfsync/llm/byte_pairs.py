@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -76,31 +76,38 @@ def _characters(token: bytes) -> str:
 def _encoder(model: bytes, names: list[str]) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        split, known = regex.compile(PRE_TOKENS).findall, {}
+        split, known = regex.compile(PRE_TOKENS).findall, {}  # a pre-token's ids as the bytes of 32-bit numbers
         for batch in batches:
             found = []
             for text in batch.column("text"):
                 tokens = split(text.as_py() or "")
-                if new := [token for token in set(tokens) if token not in known]:
+                if new := list(set(tokens).difference(known)):
                     if len(known) > KEPT_PRE_TOKENS:
                         known, new = {}, list(set(tokens))
-                    known.update(zip(new, pieces.encode([_characters(t.encode()) for t in new], num_threads=1)))
-                found.append(np.fromiter(chain.from_iterable(map(known.__getitem__, tokens)), np.int32) - np.int32(1))
+                    ids = pieces.encode([_characters(t.encode()) for t in new], num_threads=1)
+                    known.update(zip(new, ((np.array(x, np.int32) - np.int32(1)).tobytes() for x in ids)))
+                found.append(b"".join(map(known.__getitem__, tokens)))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(name) for name in names), _lists(found)], [*names, "token_ids"])
     return run
 
 
-def _lists(values: list[np.ndarray]) -> pa.Array:
-    bounds = np.concatenate(([0], np.cumsum([len(v) for v in values]))).astype(np.int32)
-    return pa.ListArray.from_arrays(bounds, np.concatenate([np.empty(0, np.int32), *values]))
+def _lists(values: list[bytes]) -> pa.Array:
+    bounds = np.cumsum([0, *(len(v) // 4 for v in values)]).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(values), np.int32))
 
 
 def _decoder(tokens: list[bytes], names: list[str]) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = pa.array(tokens, pa.large_binary())
         for batch in batches:
             ids = batch.column("token_ids")
-            texts = [b"".join(map(tokens.__getitem__, x.values.to_numpy().tolist())) if x.is_valid else b"" for x in ids]
+            # The tokens of all texts lie one after another, so a text is a slice of their bytes.
+            taken = vocabulary.take(ids.flatten())
+            _, starts, content = taken.buffers()
+            counts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+            bounds = np.frombuffer(starts, np.int64, len(taken) + 1)[np.cumsum([0, *counts])]
+            texts = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(bounds), content])
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(name) for name in names), pa.array(texts, pa.binary())], [*names, "decoded"])
+                [*(batch.column(name) for name in names), texts.cast(pa.binary())], [*names, "decoded"])
     return run
