@@ -51,3 +51,10 @@ def test_pairs_in_step_store_no_keys(spark):
     same, other = D.build_pairs(bibs, copies).orderBy("id").collect()
     assert (same.in_step, same.s_nkeys, same.t_nkeys, same.t_cmp) == (True, [], [], [])
     assert (other.in_step, len(other.s_nkeys), len(other.t_nkeys), len(other.t_cmp)) == (False, 2, 1, 1)
+
+
+def test_backfill_compares_records_without_shuffling_them_first(spark, data_root, monkeypatch):
+    seen, compare = [], sync.compared
+    monkeypatch.setattr(sync, "compared", lambda t, records=None: seen.append(plan_of(records)) or compare(t, records))
+    sync.backfill_ranges(spark, os.path.join(data_root, "sf0.001"))
+    assert len(seen) == 1 and "Exchange" not in seen[0]
