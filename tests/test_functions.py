@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import unicodedata
 
 from pyspark.sql import functions as F
 
 from shelfsync.functions.names import (clean_filename, link_host, percent_decode, rebuild_file_url,
                                        symbol_file_name)
 from shelfsync.functions.times import wall_time_to_utc
+from shelfsync.functions.unicode import nfd, nfd_keys
 
 
 def one(spark, expr, value, schema="v string"):
@@ -55,3 +57,11 @@ def test_eastern_stamps(spark):
     assert stamp(spark, "20250309023000.0") == dt.datetime(2025, 3, 9, 7, 30)
     assert stamp(spark, "2025") is None
     assert stamp(spark, None) is None
+
+
+def test_texts_are_decomposed_inside_array_functions(spark):
+    texts = ["Résumé", "plain", "", None, "한국 ｶﾞ ﬁ", "q\u0307\u0323", "\U0001d15e Ǖ"]
+    df = spark.createDataFrame([(texts,)], "v array<string>")
+    want = [None if t is None else unicodedata.normalize("NFD", t) for t in texts]
+    for found in (nfd_keys(F.col("v")), F.transform("v", lambda t: F.struct(nfd(t).alias("t")))["t"]):
+        assert df.select(found.alias("o")).first().o == want

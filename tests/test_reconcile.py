@@ -132,7 +132,9 @@ def test_both_sides_share_one_python_worker(spark, monkeypatch, capsys):
     # The catalogue's side has a 500 and a 980 that the copy lacks.
     assert len(pair.t_nkeys) == 1 and pair.s_nkeys[:1] == pair.t_nkeys and len(pair.s_nkeys) == len(pair.s_all)
     pairs.explain()
-    assert capsys.readouterr().out.split("== Initial Plan ==")[0].count("ArrowEvalPython") == 1
+    # Neither side needs a worker: texts are decomposed in the JVM.
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert "SortMergeJoin" in plan and plan.count("EvalPython") == 0
 
 
 def test_external_links_need_a_field_that_the_copy_keeps(spark):
