diff_external_links: pair only the fields it compares

Symptom: The query shuffled 494 MB to compare the links of 64 MB of tables.
Evidence: Whole catalogue records and whole published copies went through the choice of a copy and the join, although only 856 fields are compared; one task held up to 222 MB.
Fix: Both sides are cut down to their 856 fields before the first shuffle, and records without such a field are left out.
Effect: at 1 GB of input CPU 1339 -> 639 s, shuffle 4.91 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 0.81 GB, longest task 46 -> 34 s, peak JVM execution memory of a task 445 -> 111 MB; at 6 GB of input CPU 5888 -> 2907 s, shuffle 29.41 -> 1.97 GB, spill 5.51 -> 0.00 GB, read 7.59 -> 4.83 GB, longest task 136 -> 124 s, peak JVM execution memory of a task 889 -> 377 MB; with hot keys, at 1 GB of input CPU 1370 -> 729 s, shuffle 4.91 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 0.81 GB, longest task 40 -> 40 s, peak JVM execution memory of a task 445 -> 111 MB.

@@ -37,9 +37,11 @@ def target_copies(t: Tables) -> DataFrame:
     return t.memo["target_copies"]
 
 
-def read_copies(t: Tables) -> DataFrame:
-    """The records of ``target_copies`` for a job that reads them once: stored only if they are already."""
-    return t.memo.get("target_copies") or TG.target_by_source(target_snapshot(t))
+def read_copies(t: Tables, tag: str | None = None) -> DataFrame:
+    """The records of ``target_copies`` for a job that reads them once: stored only if they are already.
+    A job that compares the fields of one ``tag`` gets no others, so none go through the choice of a copy."""
+    snapshot = target_snapshot(t) if tag is None else with_fields(target_snapshot(t), tag)
+    return t.memo.get("target_copies") or TG.target_by_source(snapshot)
 
 
 def narrow_target_copies(t: Tables, keys: DataFrame) -> None:

@@ -17,7 +17,7 @@ from shelfsync.operators import target as TG
 from shelfsync.plans import params as P
 from shelfsync.plans.attachments import transformed_bibs
 from shelfsync.plans.monitoring import delivery_gate
-from shelfsync.plans.public_copy import narrow_target_copies, presence, read_copies, store_snapshot
+from shelfsync.plans.public_copy import narrow_target_copies, presence, read_copies, store_snapshot, with_fields
 from shelfsync.sources import records as REC
 from shelfsync.sources.marcxml import record_xml
 from shelfsync.session import materialize
@@ -28,11 +28,16 @@ RUN_COLUMNS = ("outcome string, record_type string, record_id bigint, action str
                "export_start timestamp, export_id string, token string, source string, time timestamp, export_end timestamp")
 
 
-def pairs_of(t: Tables, records: DataFrame | None = None) -> DataFrame:
-    """Live records (all, or the given ones) that have a published copy, paired with it."""
+def pairs_of(t: Tables, records: DataFrame | None = None, tag: str | None = None) -> DataFrame:
+    """Live records (all, or the given ones) that have a published copy, paired with it.
+
+    With ``tag``, both sides hold that tag's fields only, and records without one are left out.
+    """
     records = t.records() if records is None else records
+    if tag is not None:
+        records = with_fields(records, tag).filter(F.size("datafields") > 0)
     filled = A.fill_links(records.select(*REC.RECORD_COLUMNS), t.auths())
-    return D.build_pairs(filled, read_copies(t))
+    return D.build_pairs(filled, read_copies(t, tag))
 
 
 def compared(t: Tables, records: DataFrame | None = None) -> DataFrame:
@@ -40,9 +45,10 @@ def compared(t: Tables, records: DataFrame | None = None) -> DataFrame:
     return D.compare_pairs(pairs_of(t, records), t.files(), t.blacklist())
 
 
-def diffs_of(t: Tables, records: DataFrame | None = None) -> DataFrame:
-    """The per-pair field comparisons (``diff.field_diffs``) of live records with a copy."""
-    return D.field_diffs(pairs_of(t, records))
+def diffs_of(t: Tables, records: DataFrame | None = None, tag: str | None = None) -> DataFrame:
+    """The per-pair field comparisons (``diff.field_diffs``) of live records with a copy, of all
+    fields or of one tag's."""
+    return D.field_diffs(pairs_of(t, records, tag))
 
 
 def diff_source_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +72,7 @@ def diff_duplicate_fields(spark: SparkSession, folder: str) -> DataFrame:
 def diff_external_links(spark: SparkSession, folder: str) -> DataFrame:
     """Bibs whose external 856 links are not all present in the copy."""
     t = Tables(spark, folder)
-    return D.diff_external_links(diffs_of(t, t.bibs())).select("id", F.lit("856").alias("tag"))
+    return D.diff_external_links(diffs_of(t, t.bibs(), "856")).select("id", F.lit("856").alias("tag"))
 
 
 def missing_linked_files(spark: SparkSession, folder: str) -> DataFrame:

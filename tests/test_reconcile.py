@@ -19,7 +19,9 @@ from shelfsync.operators import diff as D
 from shelfsync.operators import files as FL
 from shelfsync.operators import rewrite as R
 from shelfsync.operators import target as TG
+from shelfsync.plans import sync
 from shelfsync.sources import marcxml as MX
+from shelfsync.sources.tables import Tables
 
 from .records import field, fields_of, record, sub, ts
 
@@ -154,6 +156,42 @@ def test_external_links_need_a_field_that_the_copy_keeps(spark):
     assert [r.id for r in D.diff_external_links(diffs).collect()] == [2]
 
 
+def test_external_links_pair_no_other_fields(spark, tmp_path, monkeypatch):
+    auths = record(spark, [(7, ts(2025, 1, 1), "u", [], [field("110", sub("y", "Body"))])], "auth")
+    link = sub("u", "https://www.example.com/a")
+    bibs = record(spark, [
+        (1, ts(2025, 5, 1), "u", [], [field("245", sub("a", "t")), field("856", link, ind1="4")]),
+        (2, ts(2025, 5, 1), "u", [], [field("245", sub("a", "t")), field("856", sub("y", None, 7), sub("u"))]),
+        (3, ts(2025, 5, 1), "u", [], [field("245", sub("a", "no link")), field(None, sub("a", "x"))]),
+        (4, ts(2025, 5, 1), "u", [], []),
+        (5, ts(2025, 5, 1), "u", [], [field("856", sub(None, "no code"), sub("u"), ind1=None)]),
+        (6, ts(2025, 5, 1), "u", [], [field("856", link), field("500", sub("a", "not published"))]),
+    ], "bib")
+
+    def first_copy(df):  # without links but for 1
+        return df.filter("id < 6").withColumn("datafields", F.filter(
+            "datafields", lambda f: (F.col("id") == 1) | (f["tag"] != "856")))
+
+    def second_copy(df):  # whole, but not the one that counts
+        return df.filter("id < 6").withColumn("controlfields", F.array(F.struct(
+            F.lit("001").alias("tag"), (F.col("id") + 2000).cast("string").alias("value"))))
+    pages = published(bibs, auths, second_copy).unionByName(published(bibs, auths, first_copy))
+    for name, rows in (("bib_records", bibs.drop("record_type")), ("auth_records", auths.drop("record_type")),
+                       ("target_pages", pages)):
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    paired, pair = [], D.build_pairs
+
+    def build_pairs(source, copies):
+        paired.extend([source.select(F.explode("datafields.tag")), copies.select(F.explode("t_datafields.tag"))])
+        return pair(source, copies)
+    monkeypatch.setattr(D, "build_pairs", build_pairs)
+    found = sync.diff_external_links(spark, str(tmp_path))
+    assert {row[0] for tags in paired for row in tags.collect()} == {"856"}
+    assert sorted(tuple(r) for r in found.collect()) == [(2, "856"), (5, "856")]
+    t = Tables(spark, str(tmp_path))
+    assert sorted(r.id for r in D.diff_external_links(sync.diffs_of(t, t.bibs())).collect()) == [2, 5]
+
+
 def stored_file(file_id, name, uri, size, symbol=None):
     return (file_id, name, [("symbol", symbol)] if symbol else [], ["EN"], "application/pdf", None, uri, size,
             ts(2025, 1, 1), None)
